@@ -98,20 +98,26 @@ def counter_rates(samples: DataFrame, counters: tuple[str, ...] = COUNTER_METRIC
     return rates(tick_values(samples, counters, label_keys)).drop("value")
 
 
-def memory_ratio(samples: DataFrame, used: str = "jvm_memory_bytes_used",
-                 maximum: str = "jvm_memory_bytes_max", label_keys: tuple[str, ...] = ("area",)) -> DataFrame:
-    """used / max per instance, labels and tick; a missing or zero max gives no row."""
-    ticks = tick_values(samples, (used, maximum), label_keys)
-    keys = ["instance", "labels_text", *[f"label_{k}" for k in label_keys], "tick"]
-    u = ticks.filter(F.col("metric") == used).select(*keys, F.col("value").alias("_used"))
+def ratio_of_ticks(ticks: DataFrame, used: str = "jvm_memory_bytes_used",
+                   maximum: str = "jvm_memory_bytes_max") -> DataFrame:
+    """used / max from tick values of equal instance, labels and tick; a missing or zero max gives no row."""
+    label_cols = [c for c in ticks.columns if c.startswith("label_")]
+    keys = ["instance", "labels_text", "tick"]
+    u = ticks.filter(F.col("metric") == used).select(*keys, *label_cols, F.col("value").alias("_used"))
     m = ticks.filter(F.col("metric") == maximum).select(*keys, F.col("value").alias("_max"))
     return (
         u.join(m, keys, "inner")
         .filter(F.col("_max") != 0)
-        .select(*keys, (F.col("_used") / F.col("_max")).alias("ratio"))
+        .select(*keys, *label_cols, (F.col("_used") / F.col("_max")).alias("ratio"))
     )
 
 
+def memory_ratio(samples: DataFrame, used: str = "jvm_memory_bytes_used",
+                 maximum: str = "jvm_memory_bytes_max", label_keys: tuple[str, ...] = ("area",)) -> DataFrame:
+    """used / max per instance, labels and tick; a missing or zero max gives no row."""
+    return ratio_of_ticks(tick_values(samples, (used, maximum), label_keys), used, maximum)
+
+
 def counter_resets(ticks: DataFrame) -> DataFrame:
     """Per counter series: the number of drops between consecutive tick values, first and last tick."""
     w = Window.partitionBy(*SERIES).orderBy("tick")
