@@ -33,25 +33,34 @@ def latest_per_key(valid: DataFrame, key: str = "username", order: tuple[str, ..
 
 
 def upsert_latest(stored: DataFrame, valid: DataFrame, key: str = "username",
-                  order: tuple[str, ...] = ORDER, columns: tuple[str, ...] = TABLE_COLUMNS) -> DataFrame:
+                  order: tuple[str, ...] = ORDER, columns: tuple[str, ...] = TABLE_COLUMNS,
+                  keep_order: bool = False) -> DataFrame:
     """Apply valid messages to a keyed table: the latest message per key replaces the row whole.
 
-    Stored rows rank below every message. Stored rows and messages meet in a
-    single aggregate, so the whole upsert costs one shuffle on the key, with
-    messages pre-combined per task.
+    Stored rows rank below every message unless they carry the order
+    columns themselves (a compacted snapshot), in which case they compete in
+    message order. Stored rows and messages meet in a single aggregate, so
+    the whole upsert costs one shuffle on the key, with messages
+    pre-combined per task. ``keep_order`` keeps the winning order fields.
     """
     payload = [c for c in columns if c != key]
+    types = {c: valid.schema[c].dataType for c in order}
     msg_rank = F.struct(F.lit(1).alias("src"), *[F.col(c) for c in order])
-    old_rank = F.struct(F.lit(0).alias("src"), *[F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in order])
+    if all(c in stored.columns for c in order):
+        old_rank = F.struct(
+            F.when(F.col(order[0]).isNull(), F.lit(0)).otherwise(F.lit(1)).alias("src"),
+            *[F.col(c).cast(types[c]).alias(c) for c in order],
+        )
+    else:
+        old_rank = F.struct(F.lit(0).alias("src"), *[F.lit(None).cast(types[c]).alias(c) for c in order])
     both = valid.filter(F.col(key).isNotNull()).select(
         key, F.struct(msg_rank.alias("rank"), *[F.col(c) for c in payload]).alias("_row")
     ).unionByName(
         stored.select(key, F.struct(old_rank.alias("rank"), *[F.col(c) for c in payload]).alias("_row"))
     )
-    return (
-        both.groupBy(key).agg(F.max("_row").alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in payload])
-    )
+    merged = both.groupBy(key).agg(F.max("_row").alias("_row"))
+    extra = [F.col(f"_row.rank.{c}").alias(c) for c in order] if keep_order else []
+    return merged.select(key, *[F.col(f"_row.{c}").alias(c) for c in payload], *extra)
 
 
 def store_changes(stored: DataFrame, latest: DataFrame, key: str = "username",
