@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from tidemark.operators import keyed
 from tidemark.presets import NON_KEY_COLUMNS, TABLE_COLUMNS
 
@@ -51,11 +53,13 @@ def test_store_changes(spark):
     assert list(NON_KEY_COLUMNS).index("email") < list(NON_KEY_COLUMNS).index("phone")
 
 
-def test_profile_versions_collapse_repeats(spark):
+@pytest.mark.parametrize("bucket_seconds", [86_400, 10, 7])
+def test_profile_versions_collapse_repeats(spark, bucket_seconds):
     rows = [_row("a", "v1", 10), _row("a", "v1", 20, 0, 1), _row("a", "v2", 30), _row("a", "v1", 40),
             _row("b", "only", 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
     got = sorted((r.username, r.first_name, r.valid_from, r.valid_to, r.is_current)
-                 for r in keyed.profile_versions(spark.createDataFrame(rows, SCHEMA)).collect())
+                 for r in keyed.profile_versions(df, bucket_seconds=bucket_seconds).collect())
     ts = lambda s: (T0 + dt.timedelta(seconds=s)).replace(tzinfo=None)
     assert got == [
         ("a", "v1", ts(10), ts(30), False),

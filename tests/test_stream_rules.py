@@ -118,3 +118,14 @@ def test_reject_quarantine_lists_sorted_failed_rules(spark, sf001):
         assert r.failed_rules == sorted(set(r.failed_rules))
         assert len(r.failed_rules) >= 1
     assert q.count() == profiles.gate_metrics(spark, sf001).first().invalid_records
+
+
+def test_late_messages_do_not_depend_on_offset_buckets(spark, data_root):
+    from tidemark.operators import topic_audit
+    from tidemark.sources.messages import topic_messages
+    from tidemark.sources.tables import read_table
+
+    msgs = topic_messages(read_table(spark, f"{data_root}/odd", "profile_messages"))
+    whole = sorted(tuple(r) for r in topic_audit.late_messages(msgs, bucket_offsets=10**12).collect())
+    small = sorted(tuple(r) for r in topic_audit.late_messages(msgs, bucket_offsets=5).collect())
+    assert whole == small and len(whole) > 0

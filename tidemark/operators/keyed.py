@@ -88,28 +88,39 @@ def store_changes(stored: DataFrame, latest: DataFrame, key: str = "username",
 
 
 def profile_versions(valid: DataFrame, key: str = "username", order: tuple[str, ...] = ORDER,
-                     compared: tuple[str, ...] = NON_KEY_COLUMNS) -> DataFrame:
+                     compared: tuple[str, ...] = NON_KEY_COLUMNS, bucket_seconds: int = 86_400) -> DataFrame:
     """Versions of each key's content with validity intervals.
 
     A version starts at a message whose compared columns differ (null-safe)
     from the previous valid message of the key; repeats extend it.
     ``valid_to`` is the next version's start, null for the current one.
 
-    Step one marks version starts with ``lag`` over (key, order); step two
-    keeps only the starts, which are few, and links them with ``lead``.
+    One key can carry a large share of all messages, so its history is not
+    ordered in one window. Messages are cut into (key, time bucket) windows
+    that run in parallel; the first message of a bucket compares with the
+    last message of the key's previous non-empty bucket, found by a window
+    over a table of one row per (key, bucket). The next version start is
+    linked the same way.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
+    bucket = F.floor(F.unix_seconds(F.col("timestamp")) / bucket_seconds)
     content = F.struct(*[F.col(c) for c in compared])
+    rows = valid.filter(F.col(key).isNotNull()).select(key, *order, *compared, bucket.alias("_bucket"))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
+    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+
+    last = rows.groupBy(key, "_bucket").agg(
+        F.max(F.struct(*[F.col(c) for c in order], content.alias("_c"))).alias("_last"))
+    carry_in = last.select(key, "_bucket", F.lag(F.col("_last._c")).over(by_bucket).alias("_carry"))
     starts = (
-        valid.filter(F.col(key).isNotNull())
-        .select(key, *order, *compared)
-        .withColumn("_prev", F.lag(content).over(w))
+        rows.join(carry_in, [key, "_bucket"], "left")
+        .withColumn("_prev", F.coalesce(F.lag(content).over(in_bucket), F.col("_carry")))
         .filter(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(content))
-        .drop("_prev")
+        .drop("_prev", "_carry")
     )
-    w2 = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-    nxt = F.lead("timestamp").over(w2)
-    return starts.select(
+    first = starts.groupBy(key, "_bucket").agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
+    carry_out = first.select(key, "_bucket", F.lead(F.col("_first.timestamp")).over(by_bucket).alias("_next_bucket"))
+    nxt = F.coalesce(F.lead("timestamp").over(in_bucket), F.col("_next_bucket"))
+    return starts.join(carry_out, [key, "_bucket"], "left").select(
         key,
         F.col("timestamp").alias("valid_from"),
         nxt.alias("valid_to"),

@@ -47,18 +47,25 @@ def partition_offset_audit(messages: DataFrame) -> DataFrame:
     )
 
 
-def late_messages(messages: DataFrame, threshold_s: float = 60.0) -> DataFrame:
+def late_messages(messages: DataFrame, threshold_s: float = 60.0, bucket_offsets: int = 100_000) -> DataFrame:
     """Messages whose timestamp lags the greatest earlier timestamp of their partition by > threshold.
 
-    The running maximum is a window over (partition, offset); a topic has a
-    bounded number of partitions, and each partition's rows are ordered by
-    offset once.
+    A topic has few partitions, each of them large, so a running maximum
+    over one window per partition would put a whole partition in one task.
+    Instead offsets are cut into buckets: the running maximum runs per
+    (partition, bucket) in parallel, and each bucket starts from the maximum
+    of all earlier buckets, a prefix over a table of one row per bucket.
     """
-    w = Window.partitionBy("partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.max("timestamp").over(w)
+    cols = messages.select("partition", "offset", "timestamp", F.floor(F.col("offset") / bucket_offsets).alias("_bucket"))
+    per_bucket = cols.groupBy("partition", "_bucket").agg(F.max("timestamp").alias("_bmax"))
+    earlier = Window.partitionBy("partition").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("partition", "_bucket", F.max("_bmax").over(earlier).alias("_carry"))
+    w = Window.partitionBy("partition", "_bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    prev_max = F.greatest(F.max("timestamp").over(w), F.col("_carry"))
     lateness = (F.unix_micros(prev_max) - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
     return (
-        messages.select("partition", "offset", "timestamp", lateness.alias("lateness_s"))
+        cols.join(carry, ["partition", "_bucket"], "left")
+        .select("partition", "offset", "timestamp", lateness.alias("lateness_s"))
         .filter(F.col("lateness_s") > F.lit(threshold_s))
     )
 
