@@ -114,3 +114,25 @@ def test_window_counts_stream_equals_batch(spark, sf001, landed, scratch):
     q.awaitTermination()
     got = _norm(message_windows.read_window_counts(spark, out).collect())
     assert got == _norm(profiles.windowed_message_counts_batch(spark, sf001).collect())
+
+
+def test_notice_stream_equals_batch_notices(spark, sf001, landed, scratch):
+    from tidemark.streaming import notices
+
+    targets = spark.read.parquet(f"{sf001}/scrape_targets.parquet")
+    got = notices.run_alert_notices(spark, os.path.join(landed, "samples"), sf001, targets, scratch,
+                                    pushed_glob="pushed_alerts.parquet", max_per_trigger=1)
+    norm = lambda rows: sorted((r.alertname, r.tick, tuple(r.members), r.reason) for r in rows)
+    assert norm(got.collect()) == norm(monitor.monitor_alert_notices(spark, sf001).collect())
+
+
+def test_scrape_stats_stream_equals_batch(spark, sf001, landed, scratch):
+    from tidemark.streaming import scrape_stats
+
+    out = os.path.join(scratch, "p")
+    q = scrape_stats.start_scrape_stats(spark, os.path.join(landed, "samples"), out, os.path.join(scratch, "c"),
+                                        max_per_trigger=1)
+    q.awaitTermination()
+    targets = spark.read.parquet(f"{sf001}/scrape_targets.parquet")
+    got = _norm(scrape_stats.read_scrape_stats(spark, out, targets).collect())
+    assert got == _norm(monitor.scrape_duration_stats(spark, sf001).collect())

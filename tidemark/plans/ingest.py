@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.config import new_run_dir
 from tidemark.operators import ingest_rules, profiles, reports, stream_rules
 from tidemark.presets import PROFILE_FIELDS, REQUESTED_PAGE_SIZE
+from tidemark.sources.messages import write_messages
 from tidemark.sources.pages import allow_duplicate_json_keys, classify_pages, page_results
 from tidemark.sources.tables import read_table
 
@@ -206,11 +207,12 @@ def run_ingest(spark: SparkSession, pages: DataFrame, out_dir: str, seen: DataFr
          .partitionBy("run_id").parquet(paths[name]))
 
     try:
-        write(annotated.filter(F.col("is_valid")).select(
+        published = annotated.filter(F.col("is_valid")).select(
             "run_id", *_KEY, "username",
             F.encode(F.col("username"), "UTF-8").alias("key"),
             F.encode(F.col("value"), "UTF-8").alias("value"),
-        ), "messages")
+        )
+        write_messages(published, paths["messages"], partition_by=("run_id",))
         write(annotated.filter(~F.col("is_valid")).select("run_id", *_KEY, *PROFILE_FIELDS, *_FLAG_COLUMNS),
               "quarantine")
         write(reports.validation_summary(annotated, runs), "summary")

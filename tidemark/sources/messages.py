@@ -68,3 +68,23 @@ def read_message_stream(
 def delivered_messages(messages: DataFrame, topic: str = PROFILE_TOPIC) -> DataFrame:
     """Each message of ``topic`` once, with its position and unchanged payload bytes."""
     return topic_messages(messages, topic).select("partition", "offset", "timestamp", "value")
+
+
+def write_messages(messages: DataFrame, target: str, topic: str = PROFILE_TOPIC, *, fmt: str = "parquet",
+                   options: dict[str, str] | None = None, partition_by: tuple[str, ...] = ()) -> None:
+    """Publish keyed messages (``key``, ``value`` binary columns).
+
+    ``fmt="kafka"`` writes to a live broker (``target`` is the bootstrap
+    servers); any file format appends to a landed-topic folder, optionally
+    partitioned (for example by run), replacing only the partitions written.
+    """
+    opts = dict(options or {})
+    if fmt == "kafka":
+        opts.setdefault("kafka.bootstrap.servers", target)
+        opts.setdefault("topic", topic)
+        messages.select("key", "value").write.format("kafka").options(**opts).save()
+        return
+    writer = messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**opts)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.format(fmt).save(target)
