@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.config import new_run_dir
 from tidemark.sources.store import ProfileStore
 from tidemark.sources.tables import read_table
-from tidemark.streaming.profile_store import BatchGate, start_profile_store
+from tidemark.plans import profiles
+from tidemark.streaming.profile_store import BatchGate, gate_metrics_total, start_profile_store
 
 MESSAGES_FILE = "profile_messages.parquet"
 
@@ -89,3 +90,20 @@ def stream_batch_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
         pass
     _stream(spark, tables_dir, store, checkpoint)
     return store.current()
+
+
+def gate_metrics_recorded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming store job and sum the gate counters it recorded per micro-batch."""
+    store, checkpoint = _new_store(spark, tables_dir)
+    _stream(spark, tables_dir, store, checkpoint)
+    return gate_metrics_total(store)
+
+
+def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming store job and return the rejected messages it quarantined."""
+    store, checkpoint = _new_store(spark, tables_dir)
+    _stream(spark, tables_dir, store, checkpoint)
+    rejects = store.read_part("quarantine")
+    if rejects is None:
+        return profiles.stream_reject_quarantine(spark, tables_dir).limit(0)
+    return rejects.select("partition", "offset", "timestamp", "payload", "failed_rules")
