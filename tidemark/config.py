@@ -14,24 +14,25 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only a local-mode session without
-    that setting gets a fresh private folder of its own; on a cluster the
-    setting is required, because a machine-local folder is not visible to
-    every executor.
+    It is ``spark.checkpoint.dir`` when set, else the checkpoint folder set on
+    the SparkContext. Only a local-mode session with neither gets a fresh
+    private folder of its own; on a cluster the setting is required, because
+    a machine-local folder is not visible to every executor.
     """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if path:
         return path
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a folder shared by the cluster; jobs "
             "write their checkpoints and intermediate tables there"
         )
-    path = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    return sc.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, kind: str) -> str:
