@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.config import shared_dir
 from tidemark.presets import NON_KEY_COLUMNS, TABLE_COLUMNS
 
 ORDER = ("timestamp", "partition", "offset")
@@ -88,7 +89,8 @@ def store_changes(stored: DataFrame, latest: DataFrame, key: str = "username",
 
 
 def profile_versions(valid: DataFrame, key: str = "username", order: tuple[str, ...] = ORDER,
-                     compared: tuple[str, ...] = NON_KEY_COLUMNS, bucket_seconds: int = 86_400) -> DataFrame:
+                     compared: tuple[str, ...] = NON_KEY_COLUMNS, bucket_seconds: int = 86_400,
+                     materialize: bool = True) -> DataFrame:
     """Versions of each key's content with validity intervals.
 
     A version starts at a message whose compared columns differ (null-safe)
@@ -104,7 +106,13 @@ def profile_versions(valid: DataFrame, key: str = "username", order: tuple[str,
     """
     bucket = F.floor(F.unix_seconds(F.col("timestamp")) / bucket_seconds)
     content = F.struct(*[F.col(c) for c in compared])
-    rows = valid.filter(F.col(key).isNotNull()).select(key, *order, *compared, bucket.alias("_bucket"))
+    rows = (valid.filter(F.col(key).isNotNull()).select(key, *order, *compared, bucket.alias("_bucket"))
+            .repartition(key, "_bucket"))
+    if materialize:
+        # Several steps read these rows; a reliable checkpoint in the shared
+        # folder computes them (and any parsing behind them) once.
+        shared_dir(valid.sparkSession)
+        rows = rows.checkpoint(eager=True)
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
     by_bucket = Window.partitionBy(key).orderBy("_bucket")
 
