@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_impl as ref
+from tests import brute_force as ref
 from tidemark.operators import ingest_rules, profiles, stream_rules
 from tidemark.plans import ingest
 from tidemark.presets import PROFILE_FIELDS
@@ -97,7 +97,7 @@ def test_page_classification(judged):
     assert not rows[4].usable and rows[4].requested_count is None
 
 
-def test_ingest_verdicts_match_reference(judged):
+def test_ingest_verdicts_match_brute_force(judged):
     _, verdicts, body = judged
     elements = json.loads(body)["results"]
     got = {r.result_index: r for r in verdicts.select(

@@ -4,7 +4,6 @@ import math
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators import alerts, jmx, series
 from tidemark.plans import monitor

@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_impl as ref
+from tests import brute_force as ref
 from tidemark.operators import stream_rules
 from tidemark.plans import profiles
 from tidemark.presets import PROFILE_FIELDS
@@ -37,7 +37,7 @@ def test_decode_matches_reference_on_odd_payloads(spark):
             assert got[i][f] == (exp[f] if exp else None), (v, f)
 
 
-def test_flags_match_reference_and_are_never_null(spark):
+def test_flags_match_brute_force_and_are_never_null(spark):
     rows = [(i, v) for i, v in enumerate(ODD_PAYLOADS)]
     df = spark.createDataFrame(rows, "id int, value binary")
     flagged = stream_rules.with_gate_flags(stream_rules.decode_profiles(df, keep=("id",)))
@@ -53,7 +53,7 @@ def test_flags_match_reference_and_are_never_null(spark):
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_gate_and_latest_match_reference_on_tables(spark, data_root, sf):
+def test_gate_and_latest_match_brute_force_on_tables(spark, data_root, sf):
     d = f"{data_root}/{sf}"
     seen = {}
     for r in pq.read_table(f"{d}/profile_messages.parquet").to_pylist():

@@ -23,10 +23,6 @@ _PAYLOAD_SCHEMA = T.StructType(
     + [T.StructField(_CORRUPT, T.StringType())]
 )
 
-# Stream rule names, in report order.
-STREAM_RULES = ("required_fields", "email_format", "date_format", "gender_values", "username_length")
-
-
 def decode_profiles(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
     """Parse ``value`` (UTF-8 JSON bytes) into the 11 profile text columns plus ``corrupt``.
 

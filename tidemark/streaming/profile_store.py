@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import keyed, stream_rules
-from tidemark.presets import PROFILE_FIELDS
 from tidemark.sources.messages import read_message_stream
 from tidemark.sources.store import ProfileStore
 
@@ -126,7 +125,3 @@ def gate_metrics_total(store: ProfileStore) -> DataFrame:
              "date_format", "gender_values", "username_length"]
     return per_batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
 
-
-def stored_columns() -> tuple[str, ...]:
-    """Columns of the stored table."""
-    return ("username", *[c for c in PROFILE_FIELDS if c != "username"])
