@@ -23,6 +23,10 @@ ODD_PAYLOADS = [
     b'{"first_name": "caf\\u00e9", "last_name": " ", "email": "a@b.co\\n", "username": "ab",'
     b' "registered_date": "2024-13-45T99:99:99X000Z", "gender": "Male"}',
     b"{}",
+    b'{"first_name": "x"}garbage',
+    b'{"first_name": "x"} \n',
+    b'  {"first_name": "x"}',
+    b"   ",
 ]
 
 

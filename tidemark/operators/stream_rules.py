@@ -28,7 +28,8 @@ def decode_profiles(messages: DataFrame, value_col: str = "value", keep: tuple[s
 
     Strings are kept as sent, numbers and booleans become their JSON text,
     nested values their JSON text. A null, empty, non-UTF-8, malformed or
-    non-object payload is ``corrupt`` and gives all-null fields.
+    non-object payload, or one with text after the object, is ``corrupt`` and
+    gives all-null fields.
 
     The parse is placed behind a generator so that later filters and
     projections reuse one parse instead of re-evaluating ``from_json``.
@@ -43,10 +44,14 @@ def decode_profiles(messages: DataFrame, value_col: str = "value", keep: tuple[s
             parsed.alias("_p"),
             (F.col(value_col).isNull() | (F.length(F.col(value_col)) == 0)
              | ~F.coalesce(F.is_valid_utf8(text), F.lit(False))).alias("_bad_bytes"),
+            text.rlike(r"\}[ \t\n\r]*\z").alias("_tail_ok"),
         ))),
     )
+    # Spark's JSON reader stops after the first complete value, so text after
+    # the closing brace must be rejected explicitly.
     corrupt = (
         F.col("_bad_bytes") | F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull()
+        | ~F.coalesce(F.col("_tail_ok"), F.lit(False))
     )
     return decoded.select(
         *keep,
