@@ -80,6 +80,7 @@ def judged(spark):
         (2, 10, "http://api/?results=100", 503, None),
         (3, 11, "http://api/?results=abc", 200, body[:500]),
         (4, 11, "http://api/", 200, '{"results": {"a": 1}}'),
+        (5, 11, "http://api/", 200, '{"results": []} trailing'),
     ], "page_id long, run_id long, url string, http_status int, body string").withColumn(
         "requested_at", F.current_timestamp())
     classified = classify_pages(pages)
@@ -90,7 +91,8 @@ def judged(spark):
 def test_page_classification(judged):
     classified, _, _ = judged
     rows = {r.page_id: r for r in classified.collect()}
-    assert sorted(rows) == [1, 2, 3, 4]
+    assert sorted(rows) == [1, 2, 3, 4, 5]
+    assert not rows[5].usable
     assert rows[1].usable and rows[1].result_count == len(CASES) + 2 and rows[1].requested_count == 100
     assert not rows[2].usable and rows[2].result_count is None
     assert not rows[3].usable and rows[3].requested_count is None

@@ -28,7 +28,10 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     integer 'results' query parameter of the URL).
     """
     distinct = pages.dropDuplicates(["page_id"])
-    doc = F.try_parse_json(F.col("body"))
+    # The parser stops after the first complete value; a body with text after
+    # its closing brace is not a JSON document.
+    whole = F.coalesce(F.col("body").rlike(r"\}[ \t\n\r]*\z"), F.lit(False))
+    doc = F.when(whole, F.try_parse_json(F.col("body")))
     parsed = distinct.withColumn("doc", doc)
     results = F.when(
         F.coalesce(F.schema_of_variant(F.try_variant_get(F.col("doc"), "$.results", "variant")).startswith("ARRAY"), F.lit(False))
