@@ -97,6 +97,7 @@ def hot_usernames(decoded: DataFrame, k: int = 20) -> DataFrame:
     """
     counts = decoded.filter(F.col("username").isNotNull()).groupBy("username").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.col("messages").desc(), F.col("username").asc()).limit(k)
+    # The rank window has no partition key, but it runs over the k rows left after the limit.
     w = Window.orderBy(F.col("messages").desc(), F.col("username").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "username", "messages")
 
