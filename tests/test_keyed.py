@@ -10,6 +10,7 @@ SCHEMA = ", ".join(f"{c} string" for c in TABLE_COLUMNS) + ", timestamp timestam
 
 
 def _row(user, first, ts_s, part=0, off=0, **other):
+    """A made-up valid message row for the test."""
     vals = {c: None for c in TABLE_COLUMNS}
     vals.update(username=user, first_name=first, **other)
     return tuple(vals[c] for c in TABLE_COLUMNS) + (T0 + dt.timedelta(seconds=ts_s), part, off)

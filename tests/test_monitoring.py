@@ -14,12 +14,14 @@ T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def _samples(spark, rows):
-    """rows: (seconds after T0, instance, metric, labels, value); arrival equals scrape time."""
+    """Made-up samples for the test. rows: (seconds after T0, instance, metric, labels, value);
+    arrival equals scrape time."""
     data = [(T0 + dt.timedelta(seconds=s), i, m, lab, v, T0 + dt.timedelta(seconds=s)) for s, i, m, lab, v in rows]
     return spark.createDataFrame(data, METRIC_SAMPLES)
 
 
 def _targets(spark):
+    # Made-up scrape targets for the test.
     return spark.createDataFrame([
         ("broker:1", "kafka-controller", None, 10),
         ("spark-master:2", "spark-metrics", "spark-master", 10),
