@@ -167,7 +167,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(members[found[:, 0]]), pa.array(members[found[:, 1]])], ["a", "b"])
 
     ordered = tiles.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-    return ordered.mapInArrow(links, "a long, b long").distinct()
+    return ordered.mapInArrow(links, "a long, b long")
 
 
 def near_duplicate_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
