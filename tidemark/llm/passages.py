@@ -1,6 +1,6 @@
 """Cut passages that an earlier document, or an earlier part of the same one, already has.
 
-Lines are cut into units at sentence ends and before capitalised words, since
+Lines are cut into units at sentence ends and before capitalised words behind small ones, since
 a pasted passage often starts and ends within a line. Units are normalised,
 hashed and grouped over all documents. The occurrence with the smallest
 (document id, place) is kept; runs of later occurrences that together have
@@ -29,7 +29,7 @@ ship_by_value(sys.modules[__name__])
 
 #: Runs of repeated units with fewer words stay.
 MIN_WORDS = 30
-BOUNDARY = re.compile(r"\s*\n\s*|(?<=[.!?]) +| +(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])")
+BOUNDARY = re.compile(r"\s*\n\s*|(?<=[.!?]) +|(?<=[a-zß-öø-ÿα-ωа-я,;:]) +(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])")
 SPAN = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 CUT = StructType([StructField("text", StringType()), StructField("removed", ArrayType(SPAN))])
 

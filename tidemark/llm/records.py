@@ -23,7 +23,9 @@ import re
 import struct
 import sys
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ from tidemark.llm.tables import read_corpus
 ship_by_value(sys.modules[__name__])
 
 #: Text bytes that a shard gets, about.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 24 << 20
 #: A task forgets the words it has seen when there are more than this.
 KNOWN_WORDS = 300_000
 END_ID = 0
@@ -47,6 +49,11 @@ HEAD, ID = "<QI", "<qB"
 #: A space between two other characters always starts a token, so texts can be cut there.
 GAP = re.compile(r"(?<=\S) (?=\S)")
 SPACES = re.compile(r" \s|\s ")
+#: So does a full stop or comma behind a letter or digit, and a word behind these and a line feed.
+STOP = re.compile(r"(?<=[^\W_])(?=[.,])|(?<=[^\W_][.,])(?=\n[^\W_])|(?<=[^\W_][.,]\n)(?=[^\W_])")
+#: Rows that go to a task's Python process at once while records are written.
+ROWS_AT_ONCE = 1000
+INDEX = "doc_id long, shard int, at long, n_ids long"
 RECORD = "doc_id long, shard int, at long, before long, ids binary"
 
 
@@ -88,14 +95,27 @@ def token_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
         split = [[*parts[:1], *(" " + p for p in parts[1:])] for parts in cut]
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = [w for w in set().union(*split) if w not in known]
-        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        new = {w: STOP.split(w) for w in set().union(*split) if w not in known}
+        parts = [p for p in set().union(*new.values()) if p not in known]
+        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        known.update((p, array("I", e.ids).tobytes()) for p, e in zip(parts, found))
+        known.update((w, b"".join(map(known.__getitem__, cut))) for w, cut in new.items() if len(cut) > 1)
         return [b"".join(map(known.__getitem__, s)) for s in split]
 
     return encode
 
 
+@contextmanager
+def _few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before) if int(before) > 0 else ROWS_AT_ONCE, ROWS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode a text column and write all rows as records, each ended by ``END_ID``.
 
@@ -119,9 +139,27 @@ def write_records(docs: DataFrame, folder: str, tokenizer_json: str, doc_id: str
 
     ordered = rows.repartitionByRange(1 + size // SHARD_BYTES, "doc_id").sortWithinPartitions("doc_id", "text")
     # the text writer puts the bytes of a string and a line feed, whatever they are
-    ordered.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.text(f"{folder}/records")
-    index = read_records(docs.sparkSession, folder).select("doc_id", "shard", "at", (F.octet_length("ids") / 4).cast("long").alias("n_ids"))
-    index.write.parquet(f"{folder}/index")
+    written = ordered.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
+    with _few_rows_at_once(docs.sparkSession):
+        written.write.text(f"{folder}/records")
+        _shards(docs.sparkSession, folder).mapInArrow(_index, INDEX).write.parquet(f"{folder}/index")
+
+
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
+    shards = spark.read.format("binaryFile").load(f"{folder}/records").filter(F.col("length") > 0)
+    return shards.select(F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("shard"), "content")
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Document id, offset and number of ids of all records, from their heads alone."""
+    for batch in batches:
+        for shard, content in zip(*batch.columns):
+            content, at, rows = content.as_buffer(), 0, []
+            while at < len(content):
+                length, _, doc_id, width = struct.unpack_from(HEAD + ID[1:], content, at)
+                rows.append((None if doc_id == NO_ID else doc_id, shard.as_py(), at, (length - struct.calcsize(ID)) // width))
+                at += struct.calcsize(HEAD) + length + 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))], ["doc_id", "shard", "at", "n_ids"])
 
 
 def read_records(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -131,8 +169,7 @@ def read_records(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     ``at`` of some rows of the index; only these records are then decoded, and
     ``before`` is null.
     """
-    shards = spark.read.format("binaryFile").load(f"{folder}/records").filter(F.col("length") > 0)
-    shards = shards.select(F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("shard"), "content")
+    shards = _shards(spark, folder)
     if wanted is None:
         shards = shards.withColumn("places", F.lit(None).cast("array<long>"))
     else:
