@@ -233,3 +233,35 @@ def test_monitor_run_writes_notices_from_kept_alerts(spark, sf001):
     groups = {(r.alertname, r.tick) for r in monitor.alert_group(spark, sf001).collect()}
     assert all((r.alertname, r.tick) in groups for r in notices)
     assert {r.reason for r in notices} <= {"new", "changed", "repeat"}
+
+
+def test_a_metric_can_have_several_rules(spark, sf001):
+    from dataclasses import replace
+
+    from tidemark.operators import alerts
+    from tidemark.presets import ALERT_RULES
+    from tidemark.sources.tables import read_table
+
+    samples, targets = (read_table(spark, sf001, t) for t in ("metric_samples", "scrape_targets"))
+    strict = next(r for r in ALERT_RULES if r.source == "value")
+    mild = replace(strict, name="Mild", threshold=strict.threshold / 2)
+    both = alerts.all_alert_states(samples, targets, (strict, mild)).cache()
+    for rule in (strict, mild):
+        alone = alerts.all_alert_states(samples, targets, (rule,)).collect()
+        assert alone and sorted(map(str, alone)) == sorted(map(str, both.filter(both.alertname == rule.name).collect()))
+
+
+def test_critical_alert_without_a_near_end_inhibits(spark):
+    import datetime as dt
+
+    from tidemark.operators import alerts
+
+    # Made-up alerts; one received alert ends in the year 9999.
+    at = lambda minute: dt.datetime(2026, 3, 2, 10, minute)
+    firing = spark.createDataFrame([("A", "x", at(1)), ("A", "x", at(5)), ("A", "y", at(5)), ("B", "x", at(5))], "alertname string, instance string, tick timestamp")
+    pushed = spark.createDataFrame(
+        [("A", "x", None, "critical", at(5), at(5), dt.datetime(9999, 1, 1)), ("B", "x", "disk", "critical", at(0), at(0), at(9))],
+        "alertname string, instance string, dev string, severity string, received_at timestamp, starts_at timestamp, ends_at timestamp",
+    )
+    kept = {(r.alertname, r.instance, r.tick.minute) for r in alerts.inhibit(firing, pushed).collect()}
+    assert kept == {("A", "x", 1), ("A", "y", 5), ("B", "x", 5)}

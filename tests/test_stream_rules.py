@@ -133,3 +133,12 @@ def test_late_messages_do_not_depend_on_offset_buckets(spark, data_root):
     whole = sorted(tuple(r) for r in topic_audit.late_messages(msgs, bucket_offsets=10**12).collect())
     small = sorted(tuple(r) for r in topic_audit.late_messages(msgs, bucket_offsets=5).collect())
     assert whole == small and len(whole) > 0
+
+
+def test_payloads_that_are_no_json_are_corrupt(spark):
+    # Made-up payloads.
+    broken = ["{'first_name': 'x'}", '{"a": NaN}', '{"a":1}}', '{"a":1} {}', '{"a":1}garbage}', '{"a":1},{"a":2}', "[{}]", "{}]", '{"a":1}]}', "null", "5", ""]
+    whole = ['{"first_name": "x"}', ' {"a": {"b": [1]}}\n', "{}"]
+    rows = spark.createDataFrame([(v.encode(),) for v in broken + whole], "value binary")
+    got = [r.corrupt for r in stream_rules.decode_profiles(rows, keep=("value",)).collect()]
+    assert got == [True] * len(broken) + [False] * len(whole)

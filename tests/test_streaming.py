@@ -120,8 +120,8 @@ def test_notice_stream_equals_batch_notices(spark, sf001, landed, scratch):
     from tidemark.streaming import notices
 
     targets = spark.read.parquet(f"{sf001}/scrape_targets.parquet")
-    got = notices.run_alert_notices(spark, os.path.join(landed, "samples"), sf001, targets, scratch,
-                                    pushed_glob="pushed_alerts.parquet", max_per_trigger=1)
+    got = notices.run_alert_notices(spark, os.path.join(landed, "samples"), f"{sf001}/pushed_alerts.parquet", targets, scratch,
+                                    max_per_trigger=1)
     norm = lambda rows: sorted((r.alertname, r.tick, tuple(r.members), r.reason) for r in rows)
     assert norm(got.collect()) == norm(monitor.monitor_alert_notices(spark, sf001).collect())
 
@@ -136,3 +136,19 @@ def test_scrape_stats_stream_equals_batch(spark, sf001, landed, scratch):
     targets = spark.read.parquet(f"{sf001}/scrape_targets.parquet")
     got = _norm(scrape_stats.read_scrape_stats(spark, out, targets).collect())
     assert got == _norm(monitor.scrape_duration_stats(spark, sf001).collect())
+
+
+def test_repeated_and_late_messages_count_once(spark, sf001, scratch):
+    src = os.path.join(scratch, "messages")
+    _split(f"{sf001}/profile_messages.parquet", src, 4)
+    # The newest part arrives first, and one part arrives again at the end.
+    for i, name in enumerate(["part-003", "part-002", "part-001", "part-000"]):
+        os.utime(os.path.join(src, f"{name}.parquet"), (1000 + i, 1000 + i))
+    pq.write_table(pq.read_table(os.path.join(src, "part-003.parquet")), os.path.join(src, "part-again.parquet"))
+    out = os.path.join(scratch, "w")
+    message_windows.start_window_counts(spark, src, out, os.path.join(scratch, "wc"), max_per_trigger=1).awaitTermination()
+    assert _norm(message_windows.read_window_counts(spark, out).collect()) == _norm(profiles.windowed_message_counts_batch(spark, sf001).collect())
+    store = _store(spark, sf001, os.path.join(scratch, "store"))
+    start_profile_store(spark, src, store, os.path.join(scratch, "sc"), max_per_trigger=1).awaitTermination()
+    assert gate_metrics_total(store).collect() == profiles.gate_metrics(spark, sf001).collect()
+    assert store.read_part("quarantine").count() == profiles.stream_reject_quarantine(spark, sf001).count()

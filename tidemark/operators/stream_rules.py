@@ -17,11 +17,9 @@ from tidemark.presets import (
     USERNAME_MAX_LENGTH, USERNAME_MIN_LENGTH,
 )
 
-_CORRUPT = "_corrupt_record"
-_PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in PROFILE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+_PAYLOAD_SCHEMA = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in PROFILE_FIELDS]))
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def decode_profiles(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
     """Parse ``value`` (UTF-8 JSON bytes) into the 11 profile text columns plus ``corrupt``.
@@ -37,25 +35,23 @@ def decode_profiles(messages: DataFrame, value_col: str = "value", keep: tuple[s
     if keep is None:
         keep = tuple(c for c in messages.columns if c != value_col)
     text = F.col(value_col).cast("string")
-    parsed = F.from_json(text, _PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    # The reader stops after the first complete value. Between a bracket and one
+    # more object, any text after the payload's object changes the array's length.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _PAYLOAD_SCHEMA, _STRICT_JSON)
     decoded = messages.select(
         *keep,
         F.inline(F.array(F.struct(
             parsed.alias("_p"),
             (F.col(value_col).isNull() | (F.length(F.col(value_col)) == 0)
              | ~F.coalesce(F.is_valid_utf8(text), F.lit(False))).alias("_bad_bytes"),
-            text.rlike(r"\}[ \t\n\r]*\z").alias("_tail_ok"),
+            text.rlike(r"\A[ \t\n\r]*\{").alias("_object"),
         ))),
     )
-    # Spark's JSON reader stops after the first complete value, so text after
-    # the closing brace must be rejected explicitly.
-    corrupt = (
-        F.col("_bad_bytes") | F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull()
-        | ~F.coalesce(F.col("_tail_ok"), F.lit(False))
-    )
+    record = F.try_element_at("_p", F.lit(1))
+    corrupt = F.col("_bad_bytes") | ~F.coalesce(F.col("_object") & (F.size("_p") == 2) & record.isNotNull(), F.lit(False))
     return decoded.select(
         *keep,
-        *[F.when(~corrupt, F.col(f"_p.{c}")).alias(c) for c in PROFILE_FIELDS],
+        *[F.when(~corrupt, record[c]).alias(c) for c in PROFILE_FIELDS],
         corrupt.alias("corrupt"),
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import keyed, stream_rules, topic_audit
@@ -62,8 +62,21 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ stream rules
 
 
+def _once(decoded: DataFrame, *columns: str | Column) -> DataFrame:
+    """A few columns of decoded messages, one row per position.
+
+    Repeated landings are identical, so they can go after decoding; then the
+    shuffle moves these columns and not the payloads.
+    """
+    return decoded.select(*_POS, *columns).dropDuplicates(list(_POS))
+
+
 def _flag(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return flagged_messages(spark, tables_dir, keep=_POS).select(*_POS, name)
+    return _once(flagged_messages(spark, tables_dir, dedupe=False, keep=_POS), name)
+
+
+def _usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _once(decoded_messages(spark, tables_dir, dedupe=False), "timestamp", "username")
 
 
 def gate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,34 +183,36 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def field_blank_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile field: how often it is null or empty."""
-    return topic_audit.field_blank_rates(decoded_messages(spark, tables_dir, keep=_POS))
+    decoded = decoded_messages(spark, tables_dir, dedupe=False, keep=_POS)
+    return topic_audit.field_blank_rates(_once(decoded, *(F.left(F.col(c), F.lit(1)).alias(c) for c in PROFILE_FIELDS)))
 
 
 def hot_usernames_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 usernames with the most messages."""
-    return topic_audit.hot_usernames(decoded_messages(spark, tables_dir, keep=_POS))
+    return topic_audit.hot_usernames(_usernames(spark, tables_dir))
 
 
 def distinct_usernames_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct usernames and exact messages per UTC day."""
-    return topic_audit.distinct_usernames_per_day(decoded_messages(spark, tables_dir))
+    return topic_audit.distinct_usernames_per_day(_usernames(spark, tables_dir))
 
 
 def username_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usernames carrying at least 1% of messages, with counts."""
-    return topic_audit.heavy_hitters(decoded_messages(spark, tables_dir, keep=_POS))
+    return topic_audit.heavy_hitters(_usernames(spark, tables_dir))
 
 
 def username_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usernames equal up to case and surrounding white space."""
     return topic_audit.near_duplicate_usernames(
-        decoded_messages(spark, tables_dir, keep=_POS), read_table(spark, tables_dir, "stored_profiles")
+        _usernames(spark, tables_dir), read_table(spark, tables_dir, "stored_profiles")
     )
 
 
 def reject_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: messages, rejects, reject share and failures per stream rule."""
-    flagged = flagged_messages(spark, tables_dir)
+    flags = ("is_valid", "required_ok", "email_ok", "date_ok", "gender_ok", "length_ok")
+    flagged = _once(flagged_messages(spark, tables_dir, dedupe=False), "timestamp", *flags)
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("timestamp")) / 86400).cast("int"))
     return flagged.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("total"),

@@ -10,16 +10,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import new_run_dir
 from tidemark.sources.store import ProfileStore
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, table_path
 from tidemark.plans import profiles
 from tidemark.streaming.profile_store import BatchGate, gate_metrics_total, start_profile_store
 
-MESSAGES_FILE = "profile_messages.parquet"
-
 
 def _new_store(spark: SparkSession, tables_dir: str) -> tuple[ProfileStore, str]:
     root = new_run_dir(spark, "profile-store")
@@ -29,7 +28,7 @@ def _new_store(spark: SparkSession, tables_dir: str) -> tuple[ProfileStore, str]
 
 
 def _stream(spark: SparkSession, tables_dir: str, store: ProfileStore, checkpoint: str, gate: BatchGate | None = None) -> None:
-    query = start_profile_store(spark, tables_dir, store, checkpoint, path_glob=MESSAGES_FILE, gate=gate)
+    query = start_profile_store(spark, table_path(tables_dir, "profile_messages"), store, checkpoint, gate=gate)
     query.awaitTermination()
 
 
@@ -60,6 +59,15 @@ class _FailOnce:
             raise RuntimeError(f"injected failure in batch {batch_id}")
 
 
+def _stream_until_injected(spark: SparkSession, tables_dir: str, store: ProfileStore, checkpoint: str, gate: BatchGate) -> None:
+    """Run the store job into its injected failure; any other error is raised."""
+    try:
+        _stream(spark, tables_dir, store, checkpoint, gate)
+    except StreamingQueryException as error:
+        if "injected failure" not in str(error):
+            raise
+
+
 def stream_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crash after the first batch's table write but before its commit, restart, and finish.
 
@@ -68,10 +76,7 @@ def stream_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store, checkpoint = _new_store(spark, tables_dir)
     crash = BatchGate(store, after_table_write=_FailOnce(0))
-    try:
-        _stream(spark, tables_dir, store, checkpoint, crash)
-    except Exception:
-        pass
+    _stream_until_injected(spark, tables_dir, store, checkpoint, crash)
     _stream(spark, tables_dir, store, checkpoint)
     return store.current()
 
@@ -84,10 +89,7 @@ def stream_batch_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store, checkpoint = _new_store(spark, tables_dir)
     failing = BatchGate(store, before_table_write=_FailOnce(0))
-    try:
-        _stream(spark, tables_dir, store, checkpoint, failing)
-    except Exception:
-        pass
+    _stream_until_injected(spark, tables_dir, store, checkpoint, failing)
     _stream(spark, tables_dir, store, checkpoint)
     return store.current()
 

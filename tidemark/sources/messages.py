@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.presets import PROFILE_TOPIC
 from tidemark.schemas import PROFILE_MESSAGES
+from tidemark.sources.tables import stream_table
 
 POSITION = ("topic", "partition", "offset")
 
@@ -36,15 +37,14 @@ def read_message_stream(
     topic: str = PROFILE_TOPIC,
     *,
     fmt: str = "parquet",
-    path_glob: str | None = None,
     max_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` from the earliest offset as a streaming DataFrame.
 
     ``fmt="kafka"`` reads a live broker (``source`` is the bootstrap servers);
-    any file format reads a landed-topic folder. ``max_per_trigger`` caps one
-    micro-batch: offsets for a broker, files for a folder.
+    ``"parquet"`` reads a landed topic, a folder or a single file. ``max_per_trigger``
+    caps one micro-batch: messages of a broker, files of a landed topic.
     """
     reader = spark.readStream
     opts = dict(options or {})
@@ -56,11 +56,7 @@ def read_message_stream(
             opts.setdefault("maxOffsetsPerTrigger", str(max_per_trigger))
         stream = reader.format("kafka").options(**opts).load()
     else:
-        if path_glob:
-            opts.setdefault("pathGlobFilter", path_glob)
-        if max_per_trigger:
-            opts.setdefault("maxFilesPerTrigger", str(max_per_trigger))
-        stream = reader.format(fmt).schema(PROFILE_MESSAGES).options(**opts).load(source)
+        stream = stream_table(spark, source, PROFILE_MESSAGES, max_per_trigger).select(*PROFILE_MESSAGES.fieldNames())
         stream = stream.filter(F.col("topic") == F.lit(topic))
     return stream
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.keyed import upsert_latest
 from tidemark.presets import TABLE_COLUMNS
 from tidemark.schemas import STORED_PROFILES
+from tidemark.sources.tables import read_if_there
 
 
 class ProfileStore:
@@ -54,7 +55,7 @@ class ProfileStore:
         """
         spark = self.spark
         base = self.path("base")
-        if not _exists(spark, base):
+        if read_if_there(spark, base) is None:
             rows = seed if seed is not None else spark.createDataFrame([], STORED_PROFILES)
             rows.select(*TABLE_COLUMNS).write.mode("errorifexists").parquet(base)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
@@ -68,9 +69,7 @@ class ProfileStore:
         return self.spark.read.schema(STORED_PROFILES).parquet(self.path("base"))
 
     def deltas(self) -> DataFrame | None:
-        if not _exists(self.spark, self.path("deltas")):
-            return None
-        return self.spark.read.parquet(self.path("deltas"))
+        return self.read_part("deltas")
 
     def _snapshot(self) -> tuple[DataFrame, int]:
         """The latest compacted snapshot and the last batch id folded into it (-1: the base)."""
@@ -111,15 +110,15 @@ class ProfileStore:
         (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(part)))
 
-    def read_part(self, part: str) -> DataFrame | None:
-        if not _exists(self.spark, self.path(part)):
-            return None
-        return self.spark.read.parquet(self.path(part))
-
+    def failed_batches(self) -> tuple[int, ...]:
+        """Ids of the batches that were set aside; what they wrote before failing does not count."""
+        failed = read_if_there(self.spark, self.path("failed"))
+        return () if failed is None else tuple(r[0] for r in failed.select("batch_id").distinct().collect())
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    def read_part(self, part: str) -> DataFrame | None:
+        """A part of the store, without the rows of failed batches unless it is about them."""
+        rows = read_if_there(self.spark, self.path(part))
+        if rows is None or part in ("failed", "snapshots"):
+            return rows
+        failed = self.failed_batches()
+        return rows.filter(~F.col("batch_id").isin(*failed)) if failed else rows

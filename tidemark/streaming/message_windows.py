@@ -1,9 +1,8 @@
 """Streaming counts of total, valid and invalid messages per one-minute event-time window.
 
-Each micro-batch de-duplicates positions against the stream's state (kept
-only within the watermark delay), then emits the batch's per-window counts.
-Window totals are the sum of the emitted counts, so the only streaming state
-is the bounded de-duplication state; no window state grows with time.
+Each micro-batch leaves out positions that earlier ones have taken and emits
+its counts per window. Window totals are the sum of the emitted counts, so
+messages count however late they come, and no window state is kept.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import stream_rules
 from tidemark.sources.messages import read_message_stream
+from tidemark.sources.tables import table_path
+from tidemark.streaming.seen import seen_messages
 
 
 def window_counts(flagged: DataFrame, width: str = "1 minute") -> DataFrame:
@@ -27,24 +28,22 @@ def window_counts(flagged: DataFrame, width: str = "1 minute") -> DataFrame:
 
 
 def start_window_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
-                        path_glob: str | None = None, lateness: str = "1 day",
                         max_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming count job writing per-batch window counts under ``out_dir``.
 
-    ``lateness`` is the watermark delay: duplicates are recognised, and late
-    messages counted, within it; older de-duplication state is dropped.
+    The positions taken are kept beside it, under ``<out_dir>-positions``.
     """
-    messages = read_message_stream(spark, source, path_glob=path_glob, max_per_trigger=max_per_trigger)
-    unique = messages.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    messages = read_message_stream(spark, source, max_per_trigger=max_per_trigger)
+    seen = seen_messages(spark, f"{out_dir}-positions")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         flagged = stream_rules.with_gate_flags(
-            stream_rules.decode_profiles(batch.select("timestamp", "value"), keep=("timestamp",))
+            stream_rules.decode_profiles(seen.new(batch, batch_id).select("timestamp", "value"), keep=("timestamp",))
         )
         (window_counts(flagged).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir))
 
-    writer = unique.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -60,7 +59,6 @@ def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def windowed_message_counts(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
     """Run the count stream over the landed topic in ``tables_dir`` and return the window totals."""
     out = os.path.join(run_dir, "counts")
-    q = start_window_counts(spark, tables_dir, out, os.path.join(run_dir, "checkpoint"),
-                            path_glob="profile_messages.parquet")
+    q = start_window_counts(spark, table_path(tables_dir, "profile_messages"), out, os.path.join(run_dir, "checkpoint"))
     q.awaitTermination()
     return read_window_counts(spark, out)

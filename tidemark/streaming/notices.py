@@ -27,6 +27,7 @@ from tidemark.presets import (
     ALERT_RULES, GROUP_WAIT_SECONDS, RATE_WINDOW_SECONDS, REPEAT_INTERVAL_SECONDS, RESOLVE_TIMEOUT_SECONDS,
 )
 from tidemark.schemas import PUSHED_ALERTS
+from tidemark.sources.tables import read_if_there, stream_table
 from tidemark.streaming import metric_state
 
 _STATE_COLUMNS = ["alertname", "session_start", "last_fire", "last_notice", "last_members"]
@@ -103,10 +104,10 @@ class NoticeStep:
 
     def _previous(self, batch_id: int) -> tuple[DataFrame | None, int | None, int | None]:
         """State table, horizon and max tick recorded by the latest batch before ``batch_id``."""
-        meta_path = self._path("meta")
-        if not _exists(self.spark, meta_path):
+        meta = read_if_there(self.spark, self._path("meta"))
+        if meta is None:
             return None, None, None
-        meta = self.spark.read.schema(_META_SCHEMA).parquet(meta_path).filter(F.col("batch_id") < batch_id)
+        meta = meta.filter(F.col("batch_id") < batch_id)
         last = meta.orderBy(F.col("batch_id").desc()).first()
         if last is None:
             return None, None, None
@@ -167,44 +168,29 @@ class NoticeStep:
         self._write(meta, "meta", batch_id)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def land_pushed_alerts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
-                       path_glob: str | None = None, available_now: bool = True):
+                       available_now: bool = True):
     """Stream received alerts into a table that inhibition reads."""
-    reader = spark.readStream.schema(PUSHED_ALERTS)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
+    received = stream_table(spark, source, PUSHED_ALERTS)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
-    writer = reader.parquet(source).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = received.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def run_alert_notices(spark: SparkSession, samples_source: str, pushed_source: str, targets: DataFrame,
-                      run_dir: str, *, samples_glob: str | None = None, pushed_glob: str | None = None,
-                      max_per_trigger: int | None = None, lateness_s: int = 3600) -> DataFrame:
+                      run_dir: str, *, max_per_trigger: int | None = None, lateness_s: int = metric_state.LATENESS_SECONDS) -> DataFrame:
     """Run the received-alert landing and the notice stream to the end; return all notices written."""
     pushed_dir = os.path.join(run_dir, "pushed")
-    q = land_pushed_alerts(spark, pushed_source, pushed_dir, os.path.join(run_dir, "pushed-checkpoint"),
-                           path_glob=pushed_glob)
+    q = land_pushed_alerts(spark, pushed_source, pushed_dir, os.path.join(run_dir, "pushed-checkpoint"))
     q.awaitTermination()
     step = NoticeStep(spark, os.path.join(run_dir, "notices"), pushed_dir, lateness_s)
-    reader = spark.readStream.schema(metric_state.METRIC_SAMPLES)
-    if samples_glob:
-        reader = reader.option("pathGlobFilter", samples_glob)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    rows = metric_state.evaluate_stream(reader.parquet(samples_source), targets, ALERT_RULES,
-                                        lateness=f"{lateness_s} seconds")
+    samples = stream_table(spark, samples_source, metric_state.METRIC_SAMPLES, max_per_trigger)
+    rows = metric_state.evaluate_stream(samples, targets, ALERT_RULES, lateness_s=lateness_s)
     q = (rows.writeStream.outputMode("update").foreachBatch(step)
          .option("checkpointLocation", os.path.join(run_dir, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()

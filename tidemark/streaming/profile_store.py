@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import keyed, stream_rules
 from tidemark.sources.messages import read_message_stream
 from tidemark.sources.store import ProfileStore
+from tidemark.streaming.seen import seen_messages
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,8 @@ class BatchGate:
             self.store.write_batch("failed", failed, batch_id)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        positions = batch.dropDuplicates(["topic", "partition", "offset"])
+        seen = seen_messages(self.store.spark, self.store.path("positions"))
+        positions = seen.new(batch, batch_id, self.store.failed_batches())
         decoded = stream_rules.decode_profiles(
             positions.select("partition", "offset", "timestamp", "value",
                              F.make_valid_utf8(F.col("value").cast("string")).alias("payload")),
@@ -94,7 +96,6 @@ def start_profile_store(
     checkpoint: str,
     *,
     fmt: str = "parquet",
-    path_glob: str | None = None,
     max_per_trigger: int | None = None,
     available_now: bool = True,
     gate: BatchGate | None = None,
@@ -104,7 +105,7 @@ def start_profile_store(
     ``available_now`` processes what is available and stops (a scheduled
     run); otherwise the query keeps running on the default trigger.
     """
-    messages = read_message_stream(spark, source, fmt=fmt, path_glob=path_glob, max_per_trigger=max_per_trigger)
+    messages = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
     writer = messages.writeStream.foreachBatch(gate or BatchGate(store)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

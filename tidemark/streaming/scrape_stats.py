@@ -14,28 +14,25 @@ from pyspark.sql import functions as F
 from tidemark.functions.labels import labels_text
 from tidemark.operators import series
 from tidemark.schemas import METRIC_SAMPLES
+from tidemark.sources.tables import stream_table
+from tidemark.streaming.seen import SeenRows
 
 
 def start_scrape_stats(spark: SparkSession, source: str, out_dir: str, checkpoint: str, *,
-                       path_glob: str | None = None, lateness: str = "1 hour", window_seconds: int = 300,
+                       window_seconds: int = 300,
                        max_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream writing per-batch partial window statistics under ``out_dir``."""
-    reader = spark.readStream.schema(METRIC_SAMPLES)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     samples = (
-        reader.parquet(source)
+        stream_table(spark, source, METRIC_SAMPLES, max_per_trigger)
         .filter((F.col("metric") == "scrape_duration_seconds") & ~F.isnan("value"))
         .withColumn("labels_text", labels_text(F.col("labels")))
         .drop("labels")
-        .withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["ts", "instance", "metric", "labels_text", "value", "received_at"])
     )
+    keys = ("ts", "instance", "metric", "labels_text", "value", "received_at")
+    seen = SeenRows(spark, f"{out_dir}-seen", keys, F.floor(F.unix_seconds("ts") / 3600))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("instance", series.epoch_bucket(F.col("ts"), window_seconds).alias("window_start")).agg(
+        partial = seen.new(batch, batch_id).groupBy("instance", series.epoch_bucket(F.col("ts"), window_seconds).alias("window_start")).agg(
             F.count(F.lit(1)).alias("samples"), F.sum("value").alias("sum_s"), F.max("value").alias("max_s"))
         (partial.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir))
