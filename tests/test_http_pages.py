@@ -1,5 +1,7 @@
 """Retry behaviour of the page fetcher, with simulated responses (made up for the test, no network)."""
 
+import urllib.error
+
 from tidemark.sources import http_pages
 
 
@@ -31,3 +33,16 @@ def test_pages_are_spread_over_partitions():
     parts = reader.partitions()
     assert len(parts) == 3
     assert sorted(p for part in parts for p, _ in part.pages) == list(range(1, 41))
+
+
+def test_refused_connections_and_timeouts_are_retried_and_land(monkeypatch):
+    answers = [ConnectionRefusedError(), TimeoutError(), urllib.error.URLError(ConnectionResetError())]
+    calls = []
+
+    def fail(url, timeout):
+        calls.append(url)
+        raise answers[len(calls) % 3]
+
+    monkeypatch.setattr(http_pages.urllib.request, "urlopen", fail)
+    assert http_pages.fetch_with_retries("http://example.invalid", retries=2, backoff_s=0, timeout_s=1) == (http_pages.NO_ANSWER, None)
+    assert len(calls) == 3

@@ -39,3 +39,30 @@ def test_bootstrap_keeps_existing_rows_and_creates_empty_tables(spark, sf001, sc
     fresh.bootstrap()
     fresh.bootstrap()
     assert spark.table(fresh.qualified_name).count() == 0
+
+
+def test_rerun_of_a_run_replaces_its_rejects_and_keeps_other_runs(spark, scratch):
+    import datetime as dt
+    import json
+
+    from tidemark.plans.ingest import run_ingest
+
+    def page(page_id, run_id, postcode, last="Doe"):
+        # Made-up profile.
+        profile = {
+            "gender": "female", "name": {"title": "Ms", "first": "Ann", "last": last}, "email": "ann@example.com",
+            "location": {"street": {"number": 1, "name": "Road"}, "city": "C", "state": "S", "country": "X", "postcode": "@"},
+            "login": {"uuid": "u", "username": f"ann{page_id}"}, "dob": {"date": "d"}, "registered": {"date": "2020-01-01T00:00:00.000Z"},
+            "phone": "1", "picture": {"medium": "p"},
+        }
+        body = json.dumps({"results": [profile]}).replace('"@"', postcode)
+        return (page_id, run_id, dt.datetime(2026, 3, 2), "http://x/?results=1", 200, body)
+
+    schema = "page_id long, run_id long, requested_at timestamp, url string, http_status int, body string"
+    run = lambda *pages: run_ingest(spark, spark.createDataFrame(pages, schema), scratch)
+    count = lambda name: {r.run_id: r["count"] for r in spark.read.parquet(paths[name]).groupBy("run_id").count().collect()}
+    paths = run(page(1, 1, "100.0"), page(2, 1, "1e2"), page(3, 1, "0"), page(4, 1, '"0100"'))
+    assert count("messages") == {1: 2} and count("quarantine") == {1: 2}
+    run(page(5, 2, "7"))
+    run(page(1, 1, "100"), page(3, 1, "0"), page(4, 1, '"0100"'))
+    assert count("messages") == {1: 3, 2: 1} and count("quarantine") == {} and count("field_report") == {}

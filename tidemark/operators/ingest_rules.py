@@ -56,7 +56,8 @@ def type_ok(field: str) -> Column:
         return F.col("address").isNotNull()
     v = _v(field)
     if field in INTEGER_OR_STRING_FIELDS:
-        return is_string(v) | is_integer(v) | is_boolean(v)
+        whole = is_integer(v) & F.coalesce(F.col(f"_t_{field}").rlike(r"\A-?[0-9]+\z"), F.lit(False))
+        return is_string(v) | whole | is_boolean(v)
     return is_string(v)
 
 

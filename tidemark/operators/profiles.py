@@ -24,17 +24,20 @@ def address_text(elem: Column, parts: tuple[str, ...] = ADDRESS_PARTS) -> Column
 
 
 def with_leaves(results: DataFrame, elem: str = "elem") -> DataFrame:
-    """Add one VARIANT column ``_v_<field>`` per profile field (address is text)."""
+    """Add one VARIANT column ``_v_<field>`` per profile field (address is text), and ``_t_post_code``,
+    the postcode as it was written where the results have that."""
     e = F.col(elem)
     cols = {f"_v_{name}": leaf(e, path) for name, path in RESULT_PATHS.items()}
     cols["address"] = address_text(e)
+    written = F.col("postcode_text") if "postcode_text" in results.columns else F.lit(None).cast("string")
+    cols["_t_post_code"] = F.coalesce(written, as_text(leaf(e, RESULT_PATHS["post_code"])))
     return results.withColumns(cols)
 
 
 def flat_text_columns() -> list[Column]:
     """The 11 profile columns as text, from the leaves added by :func:`with_leaves`."""
     return [
-        (F.col("address") if f == "address" else as_text(F.col(f"_v_{f}"))).alias(f)
+        (F.col("address") if f == "address" else F.col("_t_post_code") if f == "post_code" else as_text(F.col(f"_v_{f}"))).alias(f)
         for f in PROFILE_FIELDS
     ]
 

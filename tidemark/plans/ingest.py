@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tidemark.config import new_run_dir
 from tidemark.operators import ingest_rules, profiles, reports, stream_rules
-from tidemark.presets import PROFILE_FIELDS, REQUESTED_PAGE_SIZE
-from tidemark.sources.messages import write_messages
+from tidemark.plans.store import stream_topic_to_store
+from tidemark.presets import PROFILE_FIELDS, PROFILE_TOPIC, REQUESTED_PAGE_SIZE
 from tidemark.sources.pages import allow_duplicate_json_keys, classify_pages, page_results
 from tidemark.sources.tables import read_table
 
 _KEY = ("page_id", "result_index")
+#: Partitions of the topic that the ingest publishes to, and room for the results of a page between its offsets.
+TOPIC_PARTITIONS, RESULTS_PER_PAGE = 8, 1 << 20
 _FLAG_COLUMNS = (
     "required_fields", "email_format", "date_format", "username_unique",
     "valid_data_types", "invalid_data_types", "valid_constraints", "constraint_violations",
@@ -46,9 +48,9 @@ def judged_records(spark: SparkSession, tables_dir: str, seen: DataFrame | None
 
 
 def annotated_records(judged: DataFrame) -> DataFrame:
-    """Judged records narrowed to plain columns: key, run, 11 texts, verdict, encoded value."""
+    """Judged records narrowed to plain columns: key, run, request time, 11 texts, verdict, encoded value."""
     return judged.select(
-        "run_id", *_KEY, *profiles.flat_text_columns(), *_FLAG_COLUMNS, "is_valid",
+        "run_id", "requested_at", *_KEY, *profiles.flat_text_columns(), *_FLAG_COLUMNS, "is_valid",
         profiles.encoded_value().alias("value"),
     )
 
@@ -196,7 +198,7 @@ def run_ingest(spark: SparkSession, pages: DataFrame, out_dir: str, seen: DataFr
     """
     allow_duplicate_json_keys(spark)
     classified = classify_pages(pages)
-    leaves = profiles.with_leaves(page_results(classified, keep=("page_id", "run_id")))
+    leaves = profiles.with_leaves(page_results(classified, keep=("page_id", "run_id", "requested_at")))
     annotated = annotated_records(ingest_rules.with_verdict(leaves, seen)).persist(StorageLevel.MEMORY_AND_DISK)
     runs = pages.select("run_id").distinct()
     paths = {name: os.path.join(out_dir, name) for name in
@@ -205,14 +207,12 @@ def run_ingest(spark: SparkSession, pages: DataFrame, out_dir: str, seen: DataFr
     def write(df: DataFrame, name: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(paths[name]))
+        # a run that has no rows this time may have had some before
+        for (run,) in runs.join(df.select("run_id").distinct(), "run_id", "left_anti").collect():
+            df.drop("run_id").limit(0).write.mode("overwrite").parquet(f"{paths[name]}/run_id={run}")
 
     try:
-        published = annotated.filter(F.col("is_valid")).select(
-            "run_id", *_KEY, "username",
-            F.encode(F.col("username"), "UTF-8").alias("key"),
-            F.encode(F.col("value"), "UTF-8").alias("value"),
-        )
-        write_messages(published, paths["messages"], partition_by=("run_id",))
+        write(topic_records(annotated.filter(F.col("is_valid"))), "messages")
         write(annotated.filter(~F.col("is_valid")).select("run_id", *_KEY, *PROFILE_FIELDS, *_FLAG_COLUMNS),
               "quarantine")
         write(reports.validation_summary(annotated, runs), "summary")
@@ -224,6 +224,27 @@ def run_ingest(spark: SparkSession, pages: DataFrame, out_dir: str, seen: DataFr
     return paths
 
 
+def topic_records(valid: DataFrame, topic: str = PROFILE_TOPIC, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Valid records as records of a landed topic, beside their run, key and username.
+
+    A username always goes to the same partition. Offsets follow from the page
+    and the place on it, so publishing a run again gives the same positions.
+    """
+    return valid.select(
+        "run_id", *_KEY, "username",
+        F.encode("username", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
+        F.lit(topic).alias("topic"), F.pmod(F.xxhash64("username"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.col("page_id") * RESULTS_PER_PAGE + F.col("result_index")).alias("offset"),
+        F.col("requested_at").alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+
+
+def ingest_pages_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest, stream the messages it published into the profile table, and return the table."""
+    paths = run_ingest(spark, read_table(spark, tables_dir, "api_pages"), new_run_dir(spark, "ingest"))
+    return stream_topic_to_store(spark, tables_dir, paths["messages"])
+
+
 def ingest_pages_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest over the landed pages; return the published messages as written."""
     paths = run_ingest(spark, read_table(spark, tables_dir, "api_pages"), new_run_dir(spark, "ingest"))

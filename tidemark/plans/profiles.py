@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import full_match
 from tidemark.operators import keyed, stream_rules, topic_audit
+from tidemark.operators.linking import connected_components
 from tidemark.presets import PROFILE_FIELDS, TABLE_COLUMNS
 from tidemark.sources.messages import delivered_messages, topic_messages
 from tidemark.sources.tables import read_table
@@ -235,3 +237,61 @@ def windowed_message_counts_batch(spark: SparkSession, tables_dir: str) -> DataF
         F.count_if(F.col("is_valid")).alias("valid"),
         F.count_if(~F.col("is_valid")).alias("invalid"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total", "valid", "invalid")
+
+
+# ------------------------------------------------------------------ reports on users
+
+
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usernames whose profiles share an email or phone, directly or through others, with their group.
+
+    Every shared value links its users to the smallest of them, so a value that
+    many share gives one link for each.
+    """
+    seen = valid_messages(spark, tables_dir).select("username", "email", "phone").unionByName(
+        read_table(spark, tables_dir, "stored_profiles").select("username", "email", "phone"))
+    contacts = seen.select("username", F.inline(F.array(
+        F.struct(F.lit("email").alias("kind"), F.col("email").alias("contact")),
+        F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("contact")),
+    ))).filter(F.col("contact") != "").distinct()
+    first = contacts.groupBy("kind", "contact").agg(F.min("username").alias("first"))
+    groups = connected_components(contacts.join(first, ["kind", "contact"]), "username", "first")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("username"), F.col("component").alias("group_id"), "group_size")
+
+
+def stale_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose newest update was rejected, with how many updates the profile table misses."""
+    flagged = flagged_messages(spark, tables_dir, dedupe=False)
+    place = F.struct("timestamp", "partition", "offset")
+    updates = _once(flagged, "timestamp", "username", "is_valid", F.array_sort(stream_rules.failed_rules(flagged)).alias("failed_rules"))
+    updates = updates.filter(F.col("username") != "").withColumn("place", place)
+    users = updates.groupBy("username").agg(
+        F.max(F.struct("place", "is_valid", "failed_rules")).alias("last"),
+        F.max(F.when(F.col("is_valid"), F.col("place"))).alias("valid"),
+    ).filter(~F.col("last.is_valid"))
+    missed = (
+        updates.filter(~F.col("is_valid")).join(users.select("username", "valid"), "username")
+        .filter(F.col("valid").isNull() | (F.col("place") > F.col("valid")))
+        .groupBy("username").agg(F.count(F.lit(1)).alias("rejected_updates"))
+    )
+    stored = read_table(spark, tables_dir, "stored_profiles").select("username", F.lit(True).alias("stored"))
+    return users.join(missed, "username").join(stored, "username", "left").select(
+        "username", F.col("last.place.timestamp").alias("rejected_at"), F.col("last.failed_rules").alias("failed_rules"),
+        "rejected_updates", F.col("valid.timestamp").alias("valid_at"),
+        (F.col("valid").isNotNull() | F.coalesce("stored", F.lit(False))).alias("in_store"),
+    )
+
+
+def user_growth_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and total users of the profile table per country and month of registration."""
+    month = F.left("registered_date", F.lit(7))
+    users = stored_with_messages(spark, tables_dir).select(
+        F.substring_index("address", ", ", -1).alias("country"),
+        F.when(full_match(month, "[0-9]{4}-(0[1-9]|1[0-2])"), month).alias("month"),
+    )
+    new = users.groupBy("country", "month").agg(F.count(F.lit(1)).alias("new_users"))
+    # one row per country and month, so a country's window is short
+    so_far = Window.partitionBy("country").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    known = F.when(F.col("month").isNotNull(), F.col("new_users"))
+    return new.withColumn("total_users", F.when(F.col("month").isNotNull(), F.sum(known).over(so_far)))

@@ -46,6 +46,13 @@ def stream_profiles_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.current()
 
 
+def stream_topic_to_store(spark: SparkSession, tables_dir: str, messages: str) -> DataFrame:
+    """Stream a landed topic into a new store that starts from the stored profiles; return the final table."""
+    store, checkpoint = _new_store(spark, tables_dir)
+    start_profile_store(spark, messages, store, checkpoint).awaitTermination()
+    return store.current()
+
+
 class _FailOnce:
     """Raise once for the given batch id (a fault injected to exercise recovery)."""
 

@@ -16,6 +16,7 @@ Options: ``urls`` (JSON list) or ``url_template`` with ``{page}`` plus
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
 import time
@@ -30,7 +31,9 @@ from tidemark.functions.shipping import ship_by_value
 
 SOURCE_NAME = "profile_api_pages"
 SCHEMA = "page_id bigint, run_id bigint, requested_at timestamp, url string, http_status int, body string"
-RETRYABLE = {429, 500, 502, 503, 504}
+#: Lands as the status of a page whose server refused the connection, broke it off or did not answer in time.
+NO_ANSWER = 0
+RETRYABLE = {NO_ANSWER, 429, 500, 502, 503, 504}
 
 
 class PageSlice(InputPartition):
@@ -52,7 +55,9 @@ def fetch_once(url: str, timeout_s: float) -> tuple[int, str | None]:
     except urllib.error.URLError as err:
         if isinstance(err.reason, FileNotFoundError) or "No such file" in str(err.reason):
             return 404, None
-        raise
+        return NO_ANSWER, None
+    except (OSError, http.client.HTTPException):
+        return NO_ANSWER, None
 
 
 def fetch_with_retries(url: str, retries: int, backoff_s: float, timeout_s: float) -> tuple[int, str | None]:

@@ -71,8 +71,8 @@ def write_messages(messages: DataFrame, target: str, topic: str = PROFILE_TOPIC,
     """Publish keyed messages (``key``, ``value`` binary columns).
 
     ``fmt="kafka"`` writes to a live broker (``target`` is the bootstrap
-    servers); any file format appends to a landed-topic folder, optionally
-    partitioned (for example by run), replacing only the partitions written.
+    servers). Any file format adds to a landed-topic folder; with
+    ``partition_by`` (for example the run) it replaces the partitions written.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -80,7 +80,7 @@ def write_messages(messages: DataFrame, target: str, topic: str = PROFILE_TOPIC,
         opts.setdefault("topic", topic)
         messages.select("key", "value").write.format("kafka").options(**opts).save()
         return
-    writer = messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**opts)
+    writer = messages.write.mode("append").options(**opts)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.format(fmt).save(target)

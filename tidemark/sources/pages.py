@@ -40,8 +40,11 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     )
     requested = F.parse_url(F.col("url"), F.lit("QUERY"), F.lit("results"))
     usable = (F.col("http_status") == 200) & F.col("results").isNotNull()
+    # The variant keeps a number's value, but not whether it was written with a fraction.
+    written = F.from_json("body", "results array<struct<location: struct<postcode: string>>>")["results"]
     return (
         parsed.withColumn("results", results)
+        .withColumn("postcodes", F.transform(written, lambda r: r["location"]["postcode"]))
         .withColumn("usable", F.coalesce(usable, F.lit(False)))
         .withColumn("result_count", F.when(F.col("usable"), F.size("results")).cast("int"))
         .withColumn("requested_count", F.when(requested.rlike(r"^[+-]?[0-9]+$"), requested.try_cast("int")))
@@ -49,7 +52,11 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_results(classified: DataFrame, keep: tuple[str, ...] = ("page_id", "run_id")) -> DataFrame:
-    """One row per element of each usable page's results: ``result_index`` (from 0) and ``elem``."""
+    """One row per element of each usable page's results: ``result_index`` (from 0), ``elem``, and
+    ``postcode_text``, the postcode as it was written."""
     return classified.filter(F.col("usable")).select(
-        *keep, F.posexplode("results").alias("result_index", "elem")
-    ).withColumn("result_index", F.col("result_index").cast("int"))
+        *keep, "postcodes", F.posexplode("results").alias("result_index", "elem")
+    ).select(
+        *keep, F.col("result_index").cast("int").alias("result_index"), "elem",
+        F.get("postcodes", F.col("result_index")).alias("postcode_text"),
+    )
