@@ -152,3 +152,12 @@ def test_repeated_and_late_messages_count_once(spark, sf001, scratch):
     start_profile_store(spark, src, store, os.path.join(scratch, "sc"), max_per_trigger=1).awaitTermination()
     assert gate_metrics_total(store).collect() == profiles.gate_metrics(spark, sf001).collect()
     assert store.read_part("quarantine").count() == profiles.stream_reject_quarantine(spark, sf001).count()
+
+
+def test_connector_gets_every_valid_message(spark, sf001):
+    from tidemark.plans.store import stream_profiles_to_connector
+    from tidemark.presets import PROFILE_FIELDS
+
+    expected = profiles.gate_split(spark, sf001).filter("is_valid").select(*PROFILE_FIELDS)
+    key = lambda r: tuple((x is not None, x or "") for x in r)
+    assert sorted(stream_profiles_to_connector(spark, sf001).collect(), key=key) == sorted(expected.collect(), key=key)

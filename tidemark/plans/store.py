@@ -14,10 +14,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import new_run_dir
+from tidemark.presets import PROFILE_FIELDS
 from tidemark.sources.store import ProfileStore
 from tidemark.sources.tables import read_table, table_path
 from tidemark.plans import profiles
-from tidemark.streaming.profile_store import BatchGate, gate_metrics_total, start_profile_store
+from tidemark.streaming.profile_store import BatchGate, ConnectorGate, gate_metrics_total, start_profile_store
 
 
 def _new_store(spark: SparkSession, tables_dir: str) -> tuple[ProfileStore, str]:
@@ -116,3 +117,16 @@ def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     if rejects is None:
         return profiles.stream_reject_quarantine(spark, tables_dir).limit(0)
     return rejects.select("partition", "offset", "timestamp", "payload", "failed_rules")
+
+
+def stream_profiles_to_connector(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
+                                 options: dict[str, str] | None = None) -> DataFrame:
+    """Stream valid profiles into an external table through a connector, and read the table back.
+
+    By default the target is a new Parquet table, which keeps every row.
+    """
+    run = new_run_dir(spark, "profile-connector")
+    options = options or {"path": os.path.join(run, "target")}
+    gate = ConnectorGate(spark, fmt, options, os.path.join(run, "positions"))
+    start_profile_store(spark, table_path(tables_dir, "profile_messages"), None, os.path.join(run, "checkpoint"), gate=gate).awaitTermination()
+    return spark.read.format(fmt).options(**options).load().select(*PROFILE_FIELDS)

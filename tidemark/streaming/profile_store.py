@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import keyed, stream_rules
+from tidemark.presets import PROFILE_FIELDS
 from tidemark.sources.messages import read_message_stream
 from tidemark.sources.store import ProfileStore
 from tidemark.streaming.seen import seen_messages
@@ -89,18 +90,44 @@ class BatchGate:
             flagged.unpersist()
 
 
+@dataclass
+class ConnectorGate:
+    """Per-batch function that appends valid profiles to an external table through a data source connector.
+
+    ``fmt`` and ``options`` are the connector's. A failed write stops the
+    query, and the restart writes the batch again: no row is lost, but a
+    target without a key can hold rows of the first attempt twice.
+    ``positions`` is where the messages already taken are kept.
+    """
+
+    spark: SparkSession
+    fmt: str
+    options: dict[str, str]
+    positions: str
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        messages = seen_messages(self.spark, self.positions).new(batch, batch_id)
+        flagged = stream_rules.with_gate_flags(stream_rules.decode_profiles(messages.select("value"), keep=()))
+        valid = flagged.filter("is_valid").select(*PROFILE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not valid.isEmpty():
+                valid.write.format(self.fmt).options(**self.options).mode("append").save()
+        finally:
+            valid.unpersist()
+
+
 def start_profile_store(
     spark: SparkSession,
     source: str,
-    store: ProfileStore,
+    store: ProfileStore | None,
     checkpoint: str,
     *,
     fmt: str = "parquet",
     max_per_trigger: int | None = None,
     available_now: bool = True,
-    gate: BatchGate | None = None,
+    gate: BatchGate | ConnectorGate | None = None,
 ):
-    """Start the streaming store job; returns the ``StreamingQuery``.
+    """Start the streaming store job; returns the ``StreamingQuery``. ``store`` is for the default gate.
 
     ``available_now`` processes what is available and stops (a scheduled
     run); otherwise the query keeps running on the default trigger.
