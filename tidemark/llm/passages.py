@@ -1,11 +1,11 @@
 """Cut passages that an earlier document, or an earlier part of the same one, already has.
 
-Lines are cut into units at sentence ends and before capitalised words behind small ones, since
-a pasted passage often starts and ends within a line. Units are normalised,
-hashed and grouped over all documents. The occurrence with the smallest
-(document id, place) is kept; runs of later occurrences that together have
-enough words are cut out. Short boilerplate stays, as it carries too little
-text to matter and often belongs to the document.
+Lines are cut into units at sentence ends and before capitalised words that
+follow small ones, since a pasted passage often starts and ends within a line.
+Units are normalised, hashed and grouped over all documents. The occurrence
+with the smallest (document id, place) is kept; runs of later occurrences that
+together have enough words are cut out. Short boilerplate stays, as it carries
+too little text to matter and often belongs to the document.
 """
 
 from __future__ import annotations

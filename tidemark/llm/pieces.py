@@ -34,9 +34,11 @@ SPACE = "▁"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1 << 40)
 #: A task forgets the words it has seen when there are more than this.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 #: Longer words are cut where no piece can join the two characters.
 LONG_WORD = 48
+#: Texts whose new words are encoded together; a search costs least with many words.
+TEXTS_AT_ONCE = 2000
 #: Words encoded at once, so that the tables of a search stay small.
 BATCH_CHARACTERS = 1_000_000
 
@@ -256,8 +258,8 @@ def encoded(docs: DataFrame, pieces: Pieces, doc_id: str = "doc_id", text: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(pieces)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 ids = encode([t or "" for t in part.column(1).to_pylist()])
                 offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
