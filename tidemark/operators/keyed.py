@@ -89,7 +89,7 @@ def store_changes(stored: DataFrame, latest: DataFrame, key: str = "username",
 
 
 def profile_versions(valid: DataFrame, key: str = "username", order: tuple[str, ...] = ORDER,
-                     compared: tuple[str, ...] = NON_KEY_COLUMNS, bucket_seconds: int = 86_400,
+                     compared: tuple[str, ...] = NON_KEY_COLUMNS, bucket_seconds: int = 300,
                      materialize: bool = True) -> DataFrame:
     """Versions of each key's content with validity intervals.
 
