@@ -33,7 +33,7 @@ ship_by_value(sys.modules[__name__])
 SPACE = "▁"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1 << 40)
-#: A task forgets the words it has seen when there are more than this.
+#: A task forgets the words it has seen, but for those of the latest texts, when there are more than this.
 KNOWN_WORDS = 500_000
 #: Longer words are cut where no piece can join the two characters.
 LONG_WORD = 48
@@ -239,7 +239,9 @@ def encoder(pieces: Pieces) -> Callable[[list[str]], list[bytes]]:
         words = set().union(*split)
         words.discard("")
         if len(known) > KNOWN_WORDS:
+            latest = {w: known[w] for w in words if w in known}
             known.clear()
+            known.update(latest)
         new = {SPACE + w for w in words if w not in known}
         known.update((w[1:], ids) for w, ids in encode_words(pieces, new).items())
         return [b"".join(with_runs(s) if "" in s else map(known.__getitem__, s)) for s in split]

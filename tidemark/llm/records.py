@@ -39,9 +39,9 @@ from tidemark.llm.tables import read_corpus
 ship_by_value(sys.modules[__name__])
 
 #: Text bytes that a shard gets, about.
-SHARD_BYTES = 24 << 20
-#: A task forgets the words it has seen when there are more than this.
-KNOWN_WORDS = 300_000
+SHARD_BYTES = 32 << 20
+#: A task forgets the words it has seen, but for those of the latest texts, when there are more than this.
+KNOWN_WORDS = 400_000
 END_ID = 0
 #: Stands for a missing document id in a frame.
 NO_ID = -(1 << 63)
@@ -49,8 +49,6 @@ HEAD, ID = "<QI", "<qB"
 #: A space between two other characters always starts a token, so texts can be cut there.
 GAP = re.compile(r"(?<=\S) (?=\S)")
 SPACES = re.compile(r" \s|\s ")
-#: So does a full stop or comma behind a letter or digit, and a word behind these and a line feed.
-STOP = re.compile(r"(?<=[^\W_])(?=[.,])|(?<=[^\W_][.,])(?=\n[^\W_])|(?<=[^\W_][.,]\n)(?=[^\W_])")
 #: Rows that go to a task's Python process at once while records are written.
 ROWS_AT_ONCE = 1000
 INDEX = "doc_id long, shard int, at long, n_ids long"
@@ -93,13 +91,14 @@ def token_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     def encode(texts: list[str]) -> list[bytes]:
         cut = [(GAP.split(t) if SPACES.search(t) else t.split(" ")) if t else [] for t in texts]
         split = [[*parts[:1], *(" " + p for p in parts[1:])] for parts in cut]
+        words = set().union(*split)
         if len(known) > KNOWN_WORDS:
+            latest = {w: known[w] for w in words if w in known}
             known.clear()
-        new = {w: STOP.split(w) for w in set().union(*split) if w not in known}
-        parts = [p for p in set().union(*new.values()) if p not in known]
-        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        known.update((p, array("I", e.ids).tobytes()) for p, e in zip(parts, found))
-        known.update((w, b"".join(map(known.__getitem__, cut))) for w, cut in new.items() if len(cut) > 1)
+            known.update(latest)
+        new = [w for w in words if w not in known]
+        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
         return [b"".join(map(known.__getitem__, s)) for s in split]
 
     return encode
@@ -225,7 +224,7 @@ def document_records(spark: SparkSession, tables_dir: str, tokenizer_file: str |
     shards = spark.read.parquet(f"{folder}/index").groupBy("shard").agg(F.sum("n_ids").alias("n"))
     # one row per shard, so a single ordered window is small
     first = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("first"))
-    return read_records(spark, folder).join(first, "shard").select(
-        "doc_id", (F.col("first") + F.col("before")).alias("start"),
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
+    found = read_records(spark, folder).select(
+        "doc_id", "shard", "before", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+    return found.join(first, "shard").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
