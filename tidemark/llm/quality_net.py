@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tidemark.functions.shipping import ship_by_value
+from tidemark.llm.fitting import Adam
 from tidemark.llm.samples import held_out, labelled_texts
 from tidemark.llm.tables import read_corpus
 
@@ -117,19 +118,15 @@ def _gradients(net: Net, texts: list[np.ndarray], labels: np.ndarray) -> list[np
 
 
 def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS) -> Net:
-    """Fit a network with Adam; both labels weigh the same if they have as many texts."""
+    """Fit a network; both labels weigh the same if they have as many texts."""
     net, rng = new_net(), np.random.default_rng(1)
     halves, truth = [half_chunks(t) for t in texts], np.array(labels)
-    means, squares, step = [0.0] * 5, [0.0] * 5, 0
+    adam = Adam(net.arrays())
     for epoch in range(epochs):
         order = rng.permutation(len(texts))
         for at in range(0, len(order), BATCH):
-            picked, step = order[at : at + BATCH], step + 1
-            rate = RATE * (1 - epoch / epochs)
-            for i, (array, grad) in enumerate(zip(net.arrays(), _gradients(net, [halves[j] for j in picked], truth[picked]))):
-                means[i] = 0.9 * means[i] + 0.1 * grad
-                squares[i] = 0.99 * squares[i] + 0.01 * grad**2
-                array -= rate * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-6)
+            picked = order[at : at + BATCH]
+            adam.update(_gradients(net, [halves[j] for j in picked], truth[picked]), RATE * (1 - epoch / epochs))
     return net
 
 
