@@ -21,6 +21,14 @@ def test_article_of_a_page():
     assert page_text.main_texts(page_text.trained_weights(), [PAGE, None, "", "<p", "<div>" * 3000 + "x"])[:3] == ["\n".join(lines), "", ""]
 
 
+@pytest.mark.parametrize("head", [
+    '<noscript><div><img src="/pixel"></div></noscript>', "<template><div>x</div></template>", "<template><div>x</template>", "<title>The <section> element</title>",
+])
+def test_elements_in_hidden_parts_of_the_head_hide_nothing_else(head):
+    assert [b.text for b in page_blocks(f"<html><head>{head}</head><body><p>a</p><div>b</div></body></html>")] == ["a", "b"]
+    assert [b.text for b in page_blocks(f"<div><p>a{head}<p>b</div>c")] == ["a", "b", "c"]
+
+
 def test_held_out_layouts():
     layouts = Layouts(77)
     pages = [b for b in (page_blocks(layouts.page()) for _ in range(200)) if b]

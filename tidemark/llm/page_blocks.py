@@ -52,6 +52,11 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(text, path, min(1.0, self.link_length / len(text)), any(m for _, _, m in self.open)))
         self.parts, self.link_length = [], 0
 
+    def close_from(self, i: int) -> None:
+        """End the open element at ``i`` and all elements in it."""
+        self.hidden -= sum(t in HIDDEN for t, _, _ in self.open[i:])
+        del self.open[i:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             self.links += tag == "a"
@@ -64,9 +69,9 @@ class _Reader(HTMLParser):
         self.links = 0
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in SIBLINGS.get(tag, ()) or self.open[i][0] == "p" or self.open[i][0] == "head" and tag not in HIDDEN:
-                del self.open[i:]
+                self.close_from(i)
                 break
-            if self.open[i][0] in SECTIONS:
+            if self.open[i][0] in SECTIONS or self.open[i][0] in HIDDEN:
                 break
         values = dict(attrs)
         names = NAME.findall(" ".join(values.get(a) or "" for a in ("class", "id", "role")).lower())
@@ -85,8 +90,7 @@ class _Reader(HTMLParser):
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.flush()
-                self.hidden -= sum(t in HIDDEN for t, _, _ in self.open[i:])
-                del self.open[i:]
+                self.close_from(i)
                 return
 
     def handle_data(self, data: str) -> None:
