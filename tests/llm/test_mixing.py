@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import mixing
@@ -40,3 +41,25 @@ def test_without_labels_or_rows_nothing_changes(spark):
     docs = corpus(spark).withColumn("lang", F.lit(None).cast("string"))
     assert mixing.mixed(docs).count() == docs.count()
     assert mixing.mixed(docs.limit(0)).count() == 0
+
+
+def test_rare_domains_have_exact_totals(spark, tmp_path):
+    # Made-up texts: 30 labelled and 5 unlabelled ones in a rare language, and 2 in one too rare to learn.
+    thai, georgian = "สวัสดี ชาวโลก " * 5, "გამარჯობა მსოფლიო " * 5
+    common = spark.range(40000).selectExpr("id as doc_id", f"repeat('{LATIN}', 5) as text", "'en' as lang")
+    rare = [(50000 + i, thai, "th" if i < 30 else None) for i in range(35)] + [(60000 + i, georgian, "ka") for i in range(2)]
+    docs = common.unionByName(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    words = {"en": 40000 * 25, "th": 350, "ka": 20}
+
+    def totals(shares=None):
+        rates = mixing.document_rates(spark, str(tmp_path), shares).selectExpr("explode(domains) as (name, p)", "rate * n_words as words")
+        return {r[0]: r[1] for r in rates.groupBy("name").agg(F.sum(F.col("p") * F.col("words"))).collect()}
+
+    assert totals() == pytest.approx({n: w**0.7 * words["en"] ** 0.3 for n, w in words.items()}, rel=0.01)
+    every = sum(words.values())
+    assert totals({"en": 8, "th": 1, "ka": 1}) == pytest.approx({"en": 0.8 * every, "th": 0.1 * every, "ka": 0.1 * every}, rel=0.01)
+    with pytest.raises(ValueError, match="xx"):
+        totals({"en": 1, "xx": 1})
+    times = {r[0]: r[1] for r in mixing.mixed(docs).groupBy("lang").count().collect()}
+    assert times["en"] == 40000 and times["th"] > 200 and times["ka"] > 20
