@@ -28,6 +28,16 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, block):
     assert got == brute_force(vectors, [i for i in vectors if i % 10 == 0], 5)
 
 
+def test_repeated_query_rows_are_one_query(spark):
+    vectors = {i: v.tolist() for i, v in enumerate(np.random.default_rng(2).standard_normal((60, 8)))}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    asked = df.filter("vec_id < 2")
+    rows = neighbours.nearest(df, asked.unionByName(asked), k=5).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r["rank"], r.vec_id) for r in rows] == [
+        (q, n, i) for q, best in brute_force(vectors, [0, 1], 5).items() for n, (i, _) in enumerate(best, 1)
+    ]
+
+
 def test_no_vectors(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(df, df).count() == 0

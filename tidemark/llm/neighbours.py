@@ -97,8 +97,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     Both have ``vec_id`` and ``embedding``, as from ``usable``. A query is no
     neighbour of itself, equal scores go by the smaller id, and vectors of
     different lengths are not compared. Ids that repeat among the candidates
-    count as often as they occur.
+    count as often as they occur. A query id that repeats is one query; if its
+    vectors differ, the smallest in array order counts.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = [max(1, math.ceil(n / size)) for n, size in ((vectors.count(), CANDIDATE_BLOCK), (queries.count(), QUERY_BLOCK))]
     candidates = _placed(vectors, "vec_id", "embedding", "candidate_block", blocks[0], "query_block", blocks[1])
     asked = _placed(queries, "query_id", "query", "own_block", blocks[1], "other_block", blocks[0])
