@@ -37,6 +37,12 @@ def test_mixed_keeps_every_document_and_lifts_small_domains(spark):
     assert sum(greek) > 50 and sum(times[i] for i in range(300)) < 330
 
 
+def test_mixed_reaches_wanted_shares(spark):
+    docs = corpus(spark).filter("lang is not null and text != ''")
+    words = {r[0]: r[1] for r in mixing.mixed(docs, shares={"el": 1, "en": 1}).groupBy("lang").agg(F.sum(F.size(F.split(F.trim("text"), " ")))).collect()}
+    assert 0.4 < words["el"] / sum(words.values()) < 0.6
+
+
 def test_without_labels_or_rows_nothing_changes(spark):
     docs = corpus(spark).withColumn("lang", F.lit(None).cast("string"))
     assert mixing.mixed(docs).count() == docs.count()

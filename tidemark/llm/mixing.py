@@ -225,13 +225,17 @@ def document_rates(spark: SparkSession, tables_dir: str, shares: Mapping[str, fl
     return rated.select("doc_id", F.col("posterior")["tokens"].alias("n_words"), domains.alias("domains"), "rate", copies_of(F.col("rate"), "doc_id").alias("copies"))
 
 
-def mixed(docs: DataFrame, domain: str = "lang", text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def mixed(
+    docs: DataFrame, domain: str = "lang", text: str = "text", doc_id: str = "doc_id", shares: Mapping[str, float] | None = None
+) -> DataFrame:
     """Documents repeated by their fitted rates, with the columns they came with.
 
-    Small domains are repeated and every document stays at least once. Without
-    any labelled row the documents come back as they are.
+    By default small domains are repeated and every document stays at least
+    once; without any labelled row the documents come back as they are. With
+    wanted ``shares`` of all words by domain the number of words stays about
+    the same, so documents of domains that have too many are left out.
     """
     posterior, rare, rate, copy = (unused_name(docs, n) for n in ("mix_posterior", "mix_rare", "mix_rate", "mix_copy"))
     scored, common = with_domains(docs, posterior, rare, domain, text, doc_id)
-    rated = with_rates(scored, rate, checkpointed(scored.select(posterior, rare)), posterior, rare, common, doc_id, least=1.0)
-    return rated.withColumn(copy, F.explode(F.sequence(F.lit(1), copies_of(F.col(rate), doc_id).cast("int")))).select(*docs.columns)
+    rated = with_rates(scored, rate, checkpointed(scored.select(posterior, rare)), posterior, rare, common, doc_id, shares, 1.0 if shares is None else 0.0)
+    return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(1), copies_of(F.col(rate), doc_id).cast("int")))).select(*docs.columns)
