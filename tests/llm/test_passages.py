@@ -48,3 +48,10 @@ def test_repeated_rows_are_one_document_and_empty_tables_stay_empty(spark):
     docs = spark.createDataFrame([(1, PASSAGE), (1, PASSAGE)], "doc_id long, text string")
     assert [r.text for r in passages.without_repeats(docs, "removed").collect()] == [PASSAGE] * 2
     assert passages.without_repeats(docs.filter(F.lit(False)), "removed").count() == 0
+
+
+def test_long_repeats_in_scripts_without_spaces_go(spark):
+    # Made-up paragraphs of 80 and more characters, and a short line that stays.
+    for passage in ("我们今天早上去海边散步然后回家吃饭" * 5, "เช้านี้เราไปเดินเล่นที่ทะเล" * 5, "今朝は海まで散歩してから家に帰りました" * 5):
+        got = cut(spark, [(1, f"{passage}\n版权所有", None), (2, f"{own('a')}\n{passage}\n{own('b')}\n版权所有", None)])
+        assert passage in got[1].text and passage not in got[2].text and got[2].text.endswith("版权所有")

@@ -29,6 +29,10 @@ ship_by_value(sys.modules[__name__])
 
 #: Runs of repeated units with fewer words stay.
 MIN_WORDS = 30
+#: Characters of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: So many of them count as a word.
+UNSPACED_A_WORD = 2
 BOUNDARY = re.compile(r"\s*\n\s*|(?<=[.!?]) +|(?<=[a-zß-öø-ÿα-ωа-я,;:]) +(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])")
 SPAN = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 CUT = StructType([StructField("text", StringType()), StructField("removed", ArrayType(SPAN))])
@@ -49,6 +53,11 @@ def unit_digest(unit: str) -> int:
     return xxhash.xxh64_intdigest(words.encode()) - (1 << 63)
 
 
+def word_count(text: str) -> int:
+    """Words of a text, about, also in scripts without spaces."""
+    return len(UNSPACED.sub(" ", text).split()) + len(UNSPACED.findall(text)) // UNSPACED_A_WORD
+
+
 def cut_runs(text: str, places: set[int], min_words: int = MIN_WORDS) -> tuple[str, list[tuple[int, int]]]:
     """The text without long runs of the units at ``places``, and the spans of the text that were cut."""
     spans = unit_spans(text)
@@ -57,7 +66,7 @@ def cut_runs(text: str, places: set[int], min_words: int = MIN_WORDS) -> tuple[s
         j = i
         while j < len(spans) and j in places:
             j += 1
-        if j > i and len(text[spans[i][0] : spans[j - 1][1]].split()) >= min_words:
+        if j > i and word_count(text[spans[i][0] : spans[j - 1][1]]) >= min_words:
             start, end = spans[i][0], spans[j][0] if j < len(spans) else len(text)
             removed.append((start, end))
             kept.append(text[at:start])
