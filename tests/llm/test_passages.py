@@ -55,3 +55,10 @@ def test_long_repeats_in_scripts_without_spaces_go(spark):
     for passage in ("我们今天早上去海边散步然后回家吃饭" * 5, "เช้านี้เราไปเดินเล่นที่ทะเล" * 5, "今朝は海まで散歩してから家に帰りました" * 5):
         got = cut(spark, [(1, f"{passage}\n版权所有", None), (2, f"{own('a')}\n{passage}\n{own('b')}\n版权所有", None)])
         assert passage in got[1].text and passage not in got[2].text and got[2].text.endswith("版权所有")
+
+
+def test_different_texts_under_one_id_are_cut_apart(spark):
+    # Made-up rows; only the second text of id 2 repeats the passage.
+    rows = [(1, PASSAGE), (2, own("a", 9)), (2, PASSAGE)]
+    got = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), "removed").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, PASSAGE), (2, ""), (2, own("a", 9))]

@@ -57,3 +57,10 @@ def test_stage_keeps_one_of_each_group_and_all_columns(spark):
     ids = {r.doc_id for r in kept.collect()}
     assert {1, 4, 6, None} <= ids and not ids & {2, 5}
     assert simhash.one_of_each_group(docs.filter(F.lit(False))).count() == 0
+
+
+def test_only_the_near_copy_goes_of_different_texts_under_one_id(spark):
+    # Made-up rows; only the first text of id 2 is a copy.
+    first, other = (" ".join(f"{w}{i}" for i in range(400)) for w in "wx")
+    docs = spark.createDataFrame([(1, first), (2, first), (2, other)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in simhash.one_of_each_group(docs).collect()) == [(1, first), (2, other)]

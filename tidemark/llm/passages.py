@@ -77,30 +77,34 @@ def cut_runs(text: str, places: set[int], min_words: int = MIN_WORDS) -> tuple[s
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, counts, digests = batch.column(0).to_numpy(zero_copy_only=False), [], []
-        for text in batch.column(1):
+        ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        counts, digests = [], []
+        for text in batch.column(2):
             text = text.as_py()
             found = [unit_digest(text[a:b]) for a, b in unit_spans(text)]
             counts.append(len(found))
             digests += found
         if digests:
             places = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
-            columns = [pa.array(np.repeat(ids, counts)), pa.array(places), pa.array(digests, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "place", "digest"])
+            columns = [pa.array(np.repeat(ids, counts)), pa.array(np.repeat(versions, counts)), pa.array(places), pa.array(digests, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "version", "place", "digest"])
 
 
 def repeated_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``id`` and ``places`` of the units of each document that occur earlier; only documents that have any."""
-    texts = docs.select(F.col(doc_id).cast("long"), text).filter(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
-    units = texts.mapInArrow(_units, "id long, place int, digest long")
+    """``id``, ``version`` and ``places`` of the units of each document that occur earlier; only documents that have any.
+
+    The version is a hash of the text, which keeps different texts under one id apart.
+    """
+    texts = docs.select(F.col(doc_id).cast("long"), F.hash(text), text).filter(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
+    units = texts.mapInArrow(_units, "id long, version int, place int, digest long")
     first = (
         units.groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "place")).alias("first"))
+        .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "version", "place")).alias("first"))
         .filter(F.col("times") > 1)
         .drop("times")
     )
-    later = units.join(first, "digest").filter(F.struct("id", "place") != F.col("first"))
-    return later.groupBy("id").agg(F.collect_set("place").alias("places"))
+    later = units.join(first, "digest").filter(F.struct("id", "version", "place") != F.col("first"))
+    return later.groupBy("id", "version").agg(F.collect_set("place").alias("places"))
 
 
 @F.pandas_udf(CUT)
@@ -121,11 +125,12 @@ def without_repeats(docs: DataFrame, removed: str, doc_id: str = "doc_id", text:
     The new column ``removed`` has the start and end of every cut in the
     original text, in code points. No row goes: a text that is all repeats
     becomes empty. Null texts and documents without an id stay as they are;
-    rows that repeat an id count as one document.
+    rows that repeat an id and its text count as one document.
     """
-    found_id, found_places, cut = (unused_name(docs, n) for n in ("found_id", "found_places", "cut_text"))
-    found = repeated_units(docs, doc_id, text).select(F.col("id").alias(found_id), F.col("places").alias(found_places))
-    joined = docs.join(found, F.col(doc_id) == F.col(found_id), "left").withColumn(cut, _cut(F.col(text), F.col(found_places)))
+    found_id, found_version, found_places, cut = (unused_name(docs, n) for n in ("found_id", "found_version", "found_places", "cut_text"))
+    found = repeated_units(docs, doc_id, text).toDF(found_id, found_version, found_places)
+    same = (F.col(doc_id) == F.col(found_id)) & (F.hash(text) == F.col(found_version))
+    joined = docs.join(found, same, "left").withColumn(cut, _cut(F.col(text), F.col(found_places)))
     columns: list[Column] = [F.col(cut)["text"].alias(c) if c == text else F.col(c) for c in docs.columns]
     return joined.select(*columns, F.col(cut)["removed"].alias(removed))
 

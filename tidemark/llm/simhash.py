@@ -196,10 +196,12 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The document with the smallest id of every near-duplicate group, with the columns it came with.
 
-    Rows that repeat an id are one document and stay together; documents
-    without an id stay.
+    Rows that repeat an id and its text are one document and stay together;
+    of different texts under one id only near copies go. Documents without an
+    id stay.
     """
-    prints = checkpointed(docs.select(F.col(doc_id).alias("doc_id"), fingerprint_of(F.col(text)).alias("fingerprint")))
+    prints = checkpointed(docs.select(F.col(doc_id).alias("doc_id"), F.hash(text).alias("version"), fingerprint_of(F.col(text)).alias("fingerprint")))
     copies = near_duplicate_groups(prints).filter(F.col("doc_id") != F.col("component_id"))
-    copy_id = unused_name(docs, "copy_id")
-    return docs.join(copies.select(F.col("doc_id").alias(copy_id)).distinct(), F.col(doc_id) == F.col(copy_id), "left_anti")
+    copy_id, copy_version = unused_name(docs, "copy_id"), unused_name(docs, "copy_version")
+    gone = copies.select("doc_id", "version").distinct().toDF(copy_id, copy_version)
+    return docs.join(gone, (F.col(doc_id) == F.col(copy_id)) & (F.hash(text) == F.col(copy_version)), "left_anti")
