@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidemark.config import shared_dir
 from tidemark.sources.tables import table_path
@@ -25,3 +26,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the cluster's shared checkpoint folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def best_rows(df: DataFrame, groups: list[str], order: list[Column], k: int, parts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group in the given order, with their ``rank`` from 1.
+
+    Large groups are first narrowed down in parts, so that no task sorts a whole one.
+    """
+    rank = unused_name(df, "rank")
+    for part in ([F.pmod(F.xxhash64(*df.columns), F.lit(parts))], []):
+        df = df.withColumn(rank, F.row_number().over(Window.partitionBy(*groups, *part).orderBy(*order))).filter(F.col(rank) <= k)
+    return df
