@@ -3,6 +3,8 @@ import os
 import numpy as np
 import pytest
 import tokenizers
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tidemark.llm import records
 
@@ -12,18 +14,26 @@ def tokenizer_json():
         return f.read()
 
 
+LIBRARY, ENCODE = tokenizers.Tokenizer.from_str(tokenizer_json()), records.token_encoder(tokenizer_json())
 TEXTS = ["", " ", "a b", "a  b", "end. \n Next", "x.\nY, it's 's", "_.\nz", " lead", "trail ", "ünï 日本 語", "a  b", "<|endoftext|> x"]
 
 
 def test_ids_equal_the_librarys():
     library = tokenizers.Tokenizer.from_str(tokenizer_json())
-    library.encode_special_tokens = True
     got = [np.frombuffer(x, "<u4").tolist() for x in records.token_encoder(tokenizer_json())(TEXTS)]
     assert got == [library.encode(t, add_special_tokens=False).ids for t in TEXTS]
 
 
+@given(st.lists(st.text(st.sampled_from("abZé日 \n\t.,'!19"), max_size=30), max_size=20))
+@settings(max_examples=300, deadline=None)
+def test_ids_of_any_text_equal_the_librarys(texts):
+    expected = [e.ids for e in LIBRARY.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in ENCODE(texts)] == expected
+
+
 def test_records_round_trip_in_order_and_by_index(spark, scratch, monkeypatch):
-    monkeypatch.setattr(records, "SHARD_BYTES", 40)
+    monkeypatch.setattr(records, "TASK_BYTES", 400)
+    monkeypatch.setattr(records, "SHARD_RECORDS", 3)
     rows = [(10 - i, t, "x") for i, t in enumerate([*TEXTS, None])] + [(None, "a b", "x"), (3, "a b", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
     folder = f"{scratch}/tokens"

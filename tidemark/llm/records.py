@@ -25,7 +25,6 @@ import sys
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -38,21 +37,26 @@ from tidemark.llm.tables import read_corpus
 
 ship_by_value(sys.modules[__name__])
 
-#: Text bytes that a shard gets, about.
-SHARD_BYTES = 32 << 20
-#: A task forgets the words it has seen, but for those of the latest texts, when there are more than this.
-KNOWN_WORDS = 400_000
+#: Text bytes that a task writes, about, and records of a shard; a shard is read as a whole.
+TASK_BYTES, SHARD_RECORDS = 32 << 20, 1000
+#: A task starts to learn words anew when it knows more than this; longer words than this are not remembered.
+KNOWN_WORDS, KNOWN_LENGTH = 300_000, 100
+#: Texts encoded together.
+TEXTS_AT_ONCE = 250
 END_ID = 0
 #: Stands for a missing document id in a frame.
 NO_ID = -(1 << 63)
 HEAD, ID = "<QI", "<qB"
-#: A space between two other characters always starts a token, so texts can be cut there.
-GAP = re.compile(r"(?<=\S) (?=\S)")
-SPACES = re.compile(r" \s|\s ")
-#: Rows that go to a task's Python process at once while records are written.
-ROWS_AT_ONCE = 1000
-INDEX = "doc_id long, shard int, at long, n_ids long"
-RECORD = "doc_id long, shard int, at long, before long, ids binary"
+#: A line feed and a space between two other characters always start a token, so texts can be cut there.
+LINE_GAP, GAP = re.compile(r"(?<=\S)\n(?=\S)"), re.compile(r"(?<=\S) (?=\S)")
+SPACES = re.compile(r"\s\s")
+#: Letters are one piece for the model, and a mark behind them another. This is said of Latin letters, up to the last one given.
+MARKS, LAST_LETTER = ".,;:!?", "\u024f"
+#: The character that stands for a byte in the model's pieces, where it is not the one with that number.
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+SPACE = chr(BYTE_CHARACTERS[32])
+INDEX = "doc_id long, shard long, at long, n_ids long"
+RECORD = "doc_id long, shard long, at long, before long, ids binary"
 
 
 def masked_checksum(data: bytes) -> int:
@@ -80,41 +84,67 @@ def read_frame(shard: memoryview, at: int) -> tuple[int | None, np.ndarray, int]
 
 
 def token_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their token ids, as little-endian 32-bit integers, that remembers words."""
+    """A function from texts to their token ids, as little-endian 32-bit integers, that remembers words.
+
+    The ids are those that the tokenizer gives the whole text. Plain words go to
+    its model directly, which is faster; texts with one of its added tokens are
+    not cut.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    model, added = tokenizer.model, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    # words as they are stand behind a space, those behind a line feed start a line
     known: dict[str, bytes] = {}
 
+    def by_tokenizer(texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def by_model(piece: str, behind: str = "") -> bytes:
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [t.id for t in model.tokenize(behind + piece)]).tobytes()
+
+    marks = {c: by_model(c) for c in MARKS}
+    line_end, = by_tokenizer(["\n"])
+
+    def learn(words: list[str]) -> None:
+        others = []
+        for word in words:
+            mark = marks.get(word[-1:], b"")
+            stem = word[:-1] if mark else word
+            starts_line = stem[:1] == "\n"
+            letters = stem[1:] if starts_line else stem
+            if not letters.isalpha() or max(letters) > LAST_LETTER:
+                others.append(word)
+                continue
+            if stem not in known:
+                known[stem] = by_model(letters, "" if starts_line else SPACE)
+            if mark:
+                known[word] = known[stem] + mark
+        known.update(zip(others, by_tokenizer([w[1:] if w[:1] == "\n" else " " + w for w in others])))
+
     def encode(texts: list[str]) -> list[bytes]:
-        cut = [(GAP.split(t) if SPACES.search(t) else t.split(" ")) if t else [] for t in texts]
-        split = [[*parts[:1], *(" " + p for p in parts[1:])] for parts in cut]
-        words = set().union(*split)
+        whole = {t for t in texts if any(a in t for a in added)}
+        split = []
+        for text in texts:
+            spaces = SPACES.search(text)
+            lines = [] if text in whole else LINE_GAP.split(text) if spaces else text.split("\n")
+            split.append([GAP.split("\n" + x) if spaces else ("\n" + x).split(" ") for x in lines])
         if len(known) > KNOWN_WORDS:
-            latest = {w: known[w] for w in words if w in known}
             known.clear()
-            known.update(latest)
-        new = [w for w in words if w not in known]
-        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
-        return [b"".join(map(known.__getitem__, s)) for s in split]
+        new = [w for w in {w for lines in split for words in lines for w in words} if w not in known]
+        learn(new)
+        found = [line_end.join([b"".join(map(known.__getitem__, words)) for words in lines]) for lines in split]
+        for word in new:
+            if len(word) > KNOWN_LENGTH:
+                del known[word]
+        return [by_tokenizer([t])[0] if t in whole else ids for t, ids in zip(texts, found)]
 
     return encode
 
 
-@contextmanager
-def _few_rows_at_once(spark: SparkSession) -> Iterator[None]:
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(int(before) if int(before) > 0 else ROWS_AT_ONCE, ROWS_AT_ONCE))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def write_records(docs: DataFrame, folder: str, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode a text column and write all rows as records, each ended by ``END_ID``.
 
@@ -130,23 +160,23 @@ def write_records(docs: DataFrame, folder: str, tokenizer_json: str, doc_id: str
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = token_encoder(tokenizer_json), np.array(END_ID, "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 ids = encode([t or "" for t in part.column(1).to_pylist()])
                 made = [frame(i, np.frombuffer(x + end, "<u4"), width) for i, x in zip(part.column(0).to_pylist(), ids)]
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["frame"])
 
-    ordered = rows.repartitionByRange(1 + size // SHARD_BYTES, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = rows.repartitionByRange(1 + size // TASK_BYTES, "doc_id").sortWithinPartitions("doc_id", "text")
     # the text writer puts the bytes of a string and a line feed, whatever they are
     written = ordered.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-    with _few_rows_at_once(docs.sparkSession):
-        written.write.text(f"{folder}/records")
-        _shards(docs.sparkSession, folder).mapInArrow(_index, INDEX).write.parquet(f"{folder}/index")
+    written.write.option("maxRecordsPerFile", SHARD_RECORDS).text(f"{folder}/records")
+    _shards(docs.sparkSession, folder).mapInArrow(_index, INDEX).write.parquet(f"{folder}/index")
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
     shards = spark.read.format("binaryFile").load(f"{folder}/records").filter(F.col("length") > 0)
-    return shards.select(F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("shard"), "content")
+    task, file = (F.regexp_extract("path", r"part-(\d+)-.*-c(\d+)", i).cast("long") for i in (1, 2))
+    return shards.select((F.shiftleft(task, 24) + file).alias("shard"), "content")
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +188,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 length, _, doc_id, width = struct.unpack_from(HEAD + ID[1:], content, at)
                 rows.append((None if doc_id == NO_ID else doc_id, shard.as_py(), at, (length - struct.calcsize(ID)) // width))
                 at += struct.calcsize(HEAD) + length + 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))], ["doc_id", "shard", "at", "n_ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(),) * 4)], ["doc_id", "shard", "at", "n_ids"])
 
 
 def read_records(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -184,7 +214,7 @@ def read_records(spark: SparkSession, folder: str, wanted: DataFrame | None = No
 
 def _decoded(shard: int, content: memoryview, places: list[int] | None) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in RECORD.split(", ")]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    kinds = [*[pa.int64()] * 4, pa.binary()]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
