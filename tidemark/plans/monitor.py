@@ -170,6 +170,11 @@ def alert_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.run_summary(all_alert_states(spark, tables_dir))
 
 
+def alert_parity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where evaluated alerts and those received from the external sender disagree, per alertname and instance."""
+    return alerts.parity(all_alert_states(spark, tables_dir), read_table(spark, tables_dir, "pushed_alerts"))
+
+
 def run_monitor(spark: SparkSession, samples: DataFrame, targets: DataFrame, pushed: DataFrame,
                 out_dir: str) -> dict[str, str]:
     """Evaluate the alert rules, drop inhibited alerts, group them and write notices.
