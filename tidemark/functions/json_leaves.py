@@ -24,8 +24,10 @@ def json_type(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """Strings as they are, numbers and booleans as JSON text, nested values as JSON text;
-    null for JSON null and missing values."""
-    return F.try_variant_get(value, "$", "string")
+    null for JSON null and missing values. Numbers from 0.0001 to 1e16 have no exponent."""
+    text = F.try_variant_get(value, "$", "string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,21)").cast("string"), "(?<=[.][0-9]{1,21})0+$", "")
+    return F.when(text.rlike("[0-9]E(-4|[0-9]|1[0-5])$") & (json_type(value) == "DOUBLE"), plain).otherwise(text)
 
 
 def is_string(value: Column) -> Column:

@@ -14,37 +14,21 @@ from tidemark.functions.json_leaves import as_text, leaf
 from tidemark.presets import ADDRESS_PARTS, PROFILE_FIELDS, RESULT_PATHS
 
 
-def address_text(elem: Column, parts: tuple[str, ...] = ADDRESS_PARTS) -> Column:
-    """'<number> <street>, <city>, <state>, <country>'; null if any part is null or missing.
+def with_leaves(results: DataFrame, elem: str = "elem") -> DataFrame:
+    """Add one VARIANT column ``_v_<field>`` per profile field, and ``address`` as text.
 
-    ``concat`` is null as soon as one part is, which is exactly the rule.
+    The address is '<number> <street>, <city>, <state>, <country>', null if any
+    part is null or missing: ``concat`` is null as soon as one part is.
     """
-    number, street, city, state, country = (as_text(leaf(elem, p)) for p in parts)
-    return F.concat(number, F.lit(" "), street, F.lit(", "), city, F.lit(", "), state, F.lit(", "), country)
-
-
-def with_leaves(results: DataFrame, elem: str = "elem") -> DataFrame:
-    """Add one VARIANT column ``_v_<field>`` per profile field (address is text), and ``_t_post_code``,
-    the postcode as it was written where the results have that."""
-    e = F.col(elem)
-    cols = {f"_v_{name}": leaf(e, path) for name, path in RESULT_PATHS.items()}
-    cols["address"] = address_text(e)
-    written = F.col("postcode_text") if "postcode_text" in results.columns else F.lit(None).cast("string")
-    cols["_t_post_code"] = F.coalesce(written, as_text(leaf(e, RESULT_PATHS["post_code"])))
+    cols = {f"_v_{name}": leaf(F.col(elem), path) for name, path in RESULT_PATHS.items()}
+    number, street, city, state, country = (as_text(leaf(F.col(elem), p)) for p in ADDRESS_PARTS)
+    cols["address"] = F.concat(number, F.lit(" "), street, F.lit(", "), city, F.lit(", "), state, F.lit(", "), country)
     return results.withColumns(cols)
 
 
 def flat_text_columns() -> list[Column]:
     """The 11 profile columns as text, from the leaves added by :func:`with_leaves`."""
-    return [
-        (F.col("address") if f == "address" else F.col("_t_post_code") if f == "post_code" else as_text(F.col(f"_v_{f}"))).alias(f)
-        for f in PROFILE_FIELDS
-    ]
-
-
-def flatten(results: DataFrame, keep: tuple[str, ...] = ("page_id", "result_index")) -> DataFrame:
-    """The 11 flat text columns of each result, beside ``keep``."""
-    return with_leaves(results).select(*keep, *flat_text_columns())
+    return [(F.col("address") if f == "address" else as_text(F.col(f"_v_{f}"))).alias(f) for f in PROFILE_FIELDS]
 
 
 def encoded_value(typed: bool = True) -> Column:
@@ -59,7 +43,3 @@ def encoded_value(typed: bool = True) -> Column:
     ]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
-
-def encode(results: DataFrame, keep: tuple[str, ...] = ("page_id", "result_index")) -> DataFrame:
-    """Each result flattened and serialized as a message value (JSON text)."""
-    return with_leaves(results).select(*keep, encoded_value().alias("value"))

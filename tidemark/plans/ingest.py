@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import new_run_dir
-from tidemark.operators import ingest_rules, profiles, reports, stream_rules
+from tidemark.operators import ingest_rules, json_paths, profiles, reports, stream_rules
 from tidemark.plans.store import stream_topic_to_store
 from tidemark.presets import PROFILE_FIELDS, PROFILE_TOPIC, REQUESTED_PAGE_SIZE
 from tidemark.sources.pages import allow_duplicate_json_keys, classify_pages, page_results
@@ -184,6 +184,12 @@ def validator_profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def api_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: the paths and value types in the API's profiles, how many hold them, and whether they are new."""
+    usable = classified_pages(spark, tables_dir).filter("usable")
+    return json_paths.with_news(json_paths.path_counts(usable, "run_id"), "run_id")
+
+
 # ------------------------------------------------------------------ the ingest run
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A number with a fraction and no exponent behind a key. Only a key has a letter, a quote and a colon in a row.
+FRACTION = r"([A-Za-z0-9_]\"[ \t\n\r]*:[ \t\n\r]*-?[0-9]+[.][0-9]+)(?=[ \t\n\r]*[,}])"
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -31,7 +33,8 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     # The parser stops after the first complete value; a body with text after
     # its closing brace is not a JSON document.
     whole = F.coalesce(F.col("body").rlike(r"\}[ \t\n\r]*\z"), F.lit(False))
-    doc = F.when(whole, F.try_parse_json(F.col("body")))
+    # A variant drops the fraction of 100.0, but keeps a number with an exponent as it is.
+    doc = F.when(whole, F.try_parse_json(F.regexp_replace("body", FRACTION, "$1e0")))
     parsed = distinct.withColumn("doc", doc)
     results = F.when(
         F.coalesce(F.schema_of_variant(F.try_variant_get(F.col("doc"), "$.results", "variant")).startswith("ARRAY"), F.lit(False))
@@ -40,11 +43,8 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     )
     requested = F.parse_url(F.col("url"), F.lit("QUERY"), F.lit("results"))
     usable = (F.col("http_status") == 200) & F.col("results").isNotNull()
-    # The variant keeps a number's value, but not whether it was written with a fraction.
-    written = F.from_json("body", "results array<struct<location: struct<postcode: string>>>")["results"]
     return (
         parsed.withColumn("results", results)
-        .withColumn("postcodes", F.transform(written, lambda r: r["location"]["postcode"]))
         .withColumn("usable", F.coalesce(usable, F.lit(False)))
         .withColumn("result_count", F.when(F.col("usable"), F.size("results")).cast("int"))
         .withColumn("requested_count", F.when(requested.rlike(r"^[+-]?[0-9]+$"), requested.try_cast("int")))
@@ -52,11 +52,6 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_results(classified: DataFrame, keep: tuple[str, ...] = ("page_id", "run_id")) -> DataFrame:
-    """One row per element of each usable page's results: ``result_index`` (from 0), ``elem``, and
-    ``postcode_text``, the postcode as it was written."""
-    return classified.filter(F.col("usable")).select(
-        *keep, "postcodes", F.posexplode("results").alias("result_index", "elem")
-    ).select(
-        *keep, F.col("result_index").cast("int").alias("result_index"), "elem",
-        F.get("postcodes", F.col("result_index")).alias("postcode_text"),
-    )
+    """One row per element of each usable page's results: ``result_index`` (from 0) and ``elem``."""
+    results = classified.filter(F.col("usable")).select(*keep, F.posexplode("results").alias("result_index", "elem"))
+    return results.withColumn("result_index", F.col("result_index").cast("int"))
