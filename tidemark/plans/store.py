@@ -12,14 +12,19 @@ import os
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.config import new_run_dir
-from tidemark.presets import PROFILE_FIELDS
+from tidemark.presets import PROFILE_FIELDS, PROFILE_TOPIC
 from tidemark.sources.store import ProfileStore
 from tidemark.sources.tables import read_table, table_path
 from tidemark.plans import profiles
+from tidemark.streaming.delivery import lay_out
 from tidemark.streaming.profile_store import BatchGate, ConnectorGate, gate_metrics_total, start_profile_store
 
+#: Messages in a file of a topic that is landed day by day.
+MESSAGES_PER_FILE = 1_000_000
+
 
 def _new_store(spark: SparkSession, tables_dir: str) -> tuple[ProfileStore, str]:
     root = new_run_dir(spark, "profile-store")
@@ -102,6 +107,40 @@ def stream_batch_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.current()
 
 
+def store_compaction(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """Stream the messages in several micro-batches, fold the table after each, and return the last snapshot.
+
+    A row has the position of the message it came from; a row that no message
+    has replaced has none.
+    """
+    store, checkpoint = _new_store(spark, tables_dir)
+    messages, topic = read_table(spark, tables_dir, "profile_messages"), os.path.join(store.root, "topic")
+    lay_out(messages, topic, messages.count() // batches + 1)
+    gate = BatchGate(store, after_table_write=lambda batch_id: store.compact())
+    start_profile_store(spark, topic, store, checkpoint, max_per_trigger=1, gate=gate).awaitTermination()
+    store.compact()
+    return store.snapshot()
+
+
+def live_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the messages day by day and read the table by its registered name after each: users, new and changed ones."""
+    store, checkpoint = _new_store(spark, tables_dir)
+    day = F.to_date("timestamp")
+    messages = read_table(spark, tables_dir, "profile_messages").filter(F.col("topic") == PROFILE_TOPIC)
+    topic, report = os.path.join(store.root, "topic"), []
+    row = F.struct(*PROFILE_FIELDS)
+    for (today,) in messages.select(day.alias("day")).distinct().orderBy("day").collect():
+        before = store.snapshot().select("username", row.alias("before"))
+        lay_out(messages.filter(day == F.lit(today)), topic, MESSAGES_PER_FILE)
+        start_profile_store(spark, topic, store, checkpoint).awaitTermination()
+        now = spark.table(store.qualified_name).select("username", row.alias("now")).join(before, "username", "left")
+        is_new = F.col("before").isNull()
+        counts = now.agg(F.count(F.lit(1)), F.count_if(is_new), F.count_if(~is_new & ~F.col("now").eqNullSafe(F.col("before")))).first()
+        report.append((today, *counts))
+        store.compact()
+    return spark.createDataFrame(report, "day date, users bigint, new_users bigint, changed_users bigint")
+
+
 def gate_metrics_recorded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming store job and sum the gate counters it recorded per micro-batch."""
     store, checkpoint = _new_store(spark, tables_dir)

@@ -61,11 +61,6 @@ def read_message_stream(
     return stream
 
 
-def delivered_messages(messages: DataFrame, topic: str = PROFILE_TOPIC) -> DataFrame:
-    """Each message of ``topic`` once, with its position and unchanged payload bytes."""
-    return topic_messages(messages, topic).select("partition", "offset", "timestamp", "value")
-
-
 def write_messages(messages: DataFrame, target: str, topic: str = PROFILE_TOPIC, *, fmt: str = "parquet",
                    options: dict[str, str] | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """Publish keyed messages (``key``, ``value`` binary columns).

@@ -2,18 +2,22 @@
 
 Layout under one root folder:
 
-- ``base/``: the table as bootstrapped (11 text columns, one row per username);
-  it is registered in the catalog as ``<namespace>.<table>``.
-- ``deltas/batch_id=N/``: the latest valid message per username of micro-batch
-  N, with its order fields (timestamp, partition, offset).
+- ``snapshots/upto=N/``: the whole table after micro-batch N, one row per
+  username with the order fields (timestamp, partition, offset) of its message;
+  the table as bootstrapped is ``upto=-1``, without order fields.
+- ``deltas/batch_id=N/``: the latest valid message per username of micro-batch N.
 - ``metrics/batch_id=N/``, ``quarantine/batch_id=N/``, ``failed/batch_id=N/``:
   per-batch gate counters, rejected messages and batches set aside after an
   error.
 
 Every per-batch folder is overwritten by its batch id, so replaying a batch
-after a restart leaves the same files. The current table is the base
-upserted with all deltas in message order, which a single aggregate on the
-key computes; ``compact`` folds the deltas into a new base when they pile up.
+after a restart leaves the same files. Spark moves a finished folder into place
+as a whole, so readers never see half a batch or half a snapshot where the file
+system renames folders at once.
+
+The table is registered in the catalog as a view that finds the newest snapshot
+and the batches after it whenever it is read. ``compact`` folds the batches into
+a new snapshot when they pile up.
 """
 
 from __future__ import annotations
@@ -23,11 +27,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.keyed import upsert_latest
+from tidemark.operators.keyed import ORDER
 from tidemark.presets import TABLE_COLUMNS
 from tidemark.schemas import STORED_PROFILES
 from tidemark.sources.tables import read_if_there
 
+ORDER_TYPES = ("timestamp", "int", "bigint")
+
 
 class ProfileStore:
     """A keyed profile table with idempotent per-batch writes."""
@@ -54,38 +60,42 @@ class ProfileStore:
         so running bootstrap twice gives the same table.
         """
         spark = self.spark
-        base = self.path("base")
-        if read_if_there(spark, base) is None:
+        if read_if_there(spark, self.path("snapshots")) is None:
             rows = seed if seed is not None else spark.createDataFrame([], STORED_PROFILES)
-            rows.select(*TABLE_COLUMNS).write.mode("errorifexists").parquet(base)
+            order = [F.lit(None).cast(t).alias(c) for c, t in zip(ORDER, ORDER_TYPES)]
+            rows = rows.select(*TABLE_COLUMNS, *order)
+            # readers need these folders before the first batch
+            rows.limit(0).write.mode("overwrite").parquet(self.path("deltas/batch_id=-1"))
+            message = [F.lit("").alias("topic"), "partition", "offset", "timestamp", F.lit("").alias("payload"), F.lit("").alias("error")]
+            rows.select(*message).limit(0).write.mode("overwrite").parquet(self.path("failed/batch_id=-1"))
+            rows.write.mode("errorifexists").parquet(self.path("snapshots/upto=-1"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
-        cols = ", ".join(f"`{c}` STRING" for c in TABLE_COLUMNS)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified_name} ({cols}) USING parquet "
-            f"LOCATION '{base}' COMMENT 'keyed by username'"
+        columns = ", ".join(f"`{c}`" for c in TABLE_COLUMNS)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified_name} ({columns}) COMMENT 'keyed by username' AS {self._query()}")
+
+    def _query(self, upto: int | None = None, order: tuple[str, ...] = ()) -> str:
+        """SQL for the table after batch ``upto`` or the last one: the latest message of each username replaces its row."""
+        snapshots, deltas, failed = (f"parquet.`{self.path(p)}`" for p in ("snapshots", "deltas", "failed"))
+        columns = ", ".join(f"`{c}`" for c in (*ORDER, *TABLE_COLUMNS[1:]))
+        newest = f"(SELECT max(upto) FROM {snapshots})"
+        last = "" if upto is None else f" AND batch_id <= {upto}"
+        return (
+            f"SELECT username, {', '.join(f'row.`{c}`' for c in (*TABLE_COLUMNS[1:], *order))} FROM ("
+            f"SELECT username, max(struct({columns})) AS row FROM ("
+            f"SELECT username, {columns} FROM {snapshots} WHERE upto = {newest} UNION ALL "
+            f"SELECT username, {columns} FROM {deltas} WHERE batch_id > {newest}{last} "
+            f"AND batch_id NOT IN (SELECT batch_id FROM {failed})) GROUP BY username)"
         )
 
-    def base(self) -> DataFrame:
-        return self.spark.read.schema(STORED_PROFILES).parquet(self.path("base"))
-
-    def deltas(self) -> DataFrame | None:
-        return self.read_part("deltas")
-
-    def _snapshot(self) -> tuple[DataFrame, int]:
-        """The latest compacted snapshot and the last batch id folded into it (-1: the base)."""
-        snaps = self.read_part("snapshots")
-        if snaps is None:
-            return self.base(), -1
-        upto = snaps.agg(F.max("upto")).first()[0]
-        return snaps.filter(F.col("upto") == upto).drop("upto"), int(upto)
-
     def current(self) -> DataFrame:
         """The table now: the latest snapshot upserted with the deltas written after it."""
-        start, upto = self._snapshot()
-        deltas = self.deltas()
-        if deltas is None:
-            return start.select(*TABLE_COLUMNS)
-        return upsert_latest(start, deltas.filter(F.col("batch_id") > upto)).select(*TABLE_COLUMNS)
+        return self.spark.sql(self._query())
+
+    def snapshot(self, upto: int | None = None) -> DataFrame:
+        """The table as folded after batch ``upto``, by default the newest snapshot, with the order fields."""
+        snapshots = self.spark.read.parquet(self.path("snapshots"))
+        upto = snapshots.agg(F.max("upto")).first()[0] if upto is None else upto
+        return snapshots.filter(F.col("upto") == upto).drop("upto")
 
     def compact(self) -> int:
         """Fold all deltas into a new snapshot (keeping message order fields) and return its batch id.
@@ -94,16 +104,13 @@ class ProfileStore:
         slow down as batches accumulate. Older snapshots and deltas stay in
         place; removing them is a retention decision for the operator.
         """
-        deltas = self.deltas()
-        if deltas is None:
-            return -1
-        upto = deltas.agg(F.max("batch_id")).first()[0]
-        start, done = self._snapshot()
-        fresh = deltas.filter((F.col("batch_id") > done) & (F.col("batch_id") <= upto))
-        merged = upsert_latest(start, fresh, keep_order=True)
-        (merged.withColumn("upto", F.lit(int(upto))).write.mode("overwrite")
+        last = self.spark.read.parquet(self.path("deltas")).agg(F.max("batch_id")).first()[0]
+        done = self.spark.read.parquet(self.path("snapshots")).select("upto").agg(F.max("upto")).first()[0]
+        if last is None or last <= done:
+            return done
+        (self.spark.sql(self._query(last, ORDER)).withColumn("upto", F.lit(last)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(self.path("snapshots")))
-        return int(upto)
+        return last
 
     def write_batch(self, part: str, df: DataFrame, batch_id: int) -> None:
         """Overwrite ``part``'s folder of ``batch_id`` with ``df``."""

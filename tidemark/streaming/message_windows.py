@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import stream_rules
 from tidemark.sources.messages import read_message_stream
 from tidemark.sources.tables import table_path
-from tidemark.streaming.seen import seen_messages
+from tidemark.streaming.positions import TakenMessages
 
 
 def window_counts(flagged: DataFrame, width: str = "1 minute") -> DataFrame:
@@ -34,11 +34,11 @@ def start_window_counts(spark: SparkSession, source: str, out_dir: str, checkpoi
     The positions taken are kept beside it, under ``<out_dir>-positions``.
     """
     messages = read_message_stream(spark, source, max_per_trigger=max_per_trigger)
-    seen = seen_messages(spark, f"{out_dir}-positions")
+    taken = TakenMessages(spark, f"{out_dir}-positions")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         flagged = stream_rules.with_gate_flags(
-            stream_rules.decode_profiles(seen.new(batch, batch_id).select("timestamp", "value"), keep=("timestamp",))
+            stream_rules.decode_profiles(taken.new(batch, batch_id).select("timestamp", "value"), keep=("timestamp",))
         )
         (window_counts(flagged).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir))

@@ -21,7 +21,7 @@ from tidemark.operators import keyed, stream_rules
 from tidemark.presets import PROFILE_FIELDS
 from tidemark.sources.messages import read_message_stream
 from tidemark.sources.store import ProfileStore
-from tidemark.streaming.seen import seen_messages
+from tidemark.streaming.positions import TakenMessages
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +60,8 @@ class BatchGate:
             self.store.write_batch("failed", failed, batch_id)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = seen_messages(self.store.spark, self.store.path("positions"))
-        positions = seen.new(batch, batch_id, self.store.failed_batches())
+        taken = TakenMessages(self.store.spark, self.store.path("positions"))
+        positions = taken.new(batch, batch_id, self.store.failed_batches())
         decoded = stream_rules.decode_profiles(
             positions.select("partition", "offset", "timestamp", "value",
                              F.make_valid_utf8(F.col("value").cast("string")).alias("payload")),
@@ -106,7 +106,7 @@ class ConnectorGate:
     positions: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        messages = seen_messages(self.spark, self.positions).new(batch, batch_id)
+        messages = TakenMessages(self.spark, self.positions).new(batch, batch_id)
         flagged = stream_rules.with_gate_flags(stream_rules.decode_profiles(messages.select("value"), keep=()))
         valid = flagged.filter("is_valid").select(*PROFILE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
         try:

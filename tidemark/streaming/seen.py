@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_if_there
 
-#: Offsets of a topic that share one part of the table.
-OFFSETS_PER_PART = 1_000_000
-
 
 class SeenRows:
     """A table of row keys, divided by ``part`` and by the batch that took them."""
@@ -38,8 +35,3 @@ class SeenRows:
         (rows.select(*self.keys, "_part").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_part", "batch_id").parquet(self.path))
         return rows.drop("_part").select(*batch.columns)
-
-
-def seen_messages(spark: SparkSession, path: str) -> SeenRows:
-    """Seen rows of a message topic, by their position."""
-    return SeenRows(spark, path, ("topic", "partition", "offset"), F.floor(F.col("offset") / OFFSETS_PER_PART))
