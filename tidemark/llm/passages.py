@@ -29,6 +29,8 @@ ship_by_value(sys.modules[__name__])
 
 #: Runs of repeated units with fewer words stay.
 MIN_WORDS = 30
+#: Texts cut before their results leave the Python worker.
+TEXTS_AT_ONCE = 1000
 #: Characters of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
 UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: So many of them count as a word.
@@ -108,15 +110,17 @@ def repeated_units(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 @F.pandas_udf(CUT)
-def _cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, found in zip(texts, places):
-        if text is None or found is None or not len(found):
-            rows.append((text, []))
-        else:
-            text, removed = cut_runs(text, set(found.tolist()))
-            rows.append((text, [{"start": a, "end": b} for a, b in removed]))
-    return pd.DataFrame(rows, columns=["text", "removed"])
+def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for texts, places in batches:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            rows = []
+            for text, found in zip(texts[at : at + TEXTS_AT_ONCE], places[at : at + TEXTS_AT_ONCE]):
+                if text is None or found is None or not len(found):
+                    rows.append((text, []))
+                else:
+                    text, removed = cut_runs(text, set(found.tolist()))
+                    rows.append((text, [{"start": a, "end": b} for a, b in removed]))
+            yield pd.DataFrame(rows, columns=["text", "removed"])
 
 
 def without_repeats(docs: DataFrame, removed: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -210,8 +210,8 @@ def encode_words(pieces: Pieces, words: set[str]) -> dict[str, bytes]:
     return {w: b"".join(ids[p] for p in cut[w]) if w in cut else ids[w] for w in words}
 
 
-def encoder(pieces: Pieces) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids, as bytes, that remembers words."""
+def encoder(pieces: Pieces, known_words: int = KNOWN_WORDS) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their ids, as bytes, that remembers about ``known_words`` words."""
     known: dict[str, bytes] = {}
     single = np.array(pieces.run_ids[1], "<i4").tobytes()
 
@@ -238,7 +238,7 @@ def encoder(pieces: Pieces) -> Callable[[list[str]], list[bytes]]:
         split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
         words = set().union(*split)
         words.discard("")
-        if len(known) > KNOWN_WORDS:
+        if len(known) > known_words:
             latest = {w: known[w] for w in words if w in known}
             known.clear()
             known.update(latest)
@@ -254,14 +254,21 @@ def decode(pieces: Pieces, ids: np.ndarray) -> str:
     return b"".join(map(pieces.surface.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
-def encoded(docs: DataFrame, pieces: Pieces, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``token_ids`` of every row; null and empty texts have no ids."""
+def encoded(
+    docs: DataFrame, pieces: Pieces, doc_id: str = "doc_id", text: str = "text",
+    known_words: int = KNOWN_WORDS, texts_at_once: int = TEXTS_AT_ONCE,
+) -> DataFrame:
+    """``doc_id`` and ``token_ids`` of every row; null and empty texts have no ids.
+
+    A task needs less memory and more time if it remembers fewer words and
+    encodes fewer texts at once; the ids are the same.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(pieces)
+        encode = encoder(pieces, known_words)
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
+            for at in range(0, len(batch), texts_at_once):
+                part = batch.slice(at, texts_at_once)
                 ids = encode([t or "" for t in part.column(1).to_pylist()])
                 offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
