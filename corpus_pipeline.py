@@ -37,8 +37,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return pieces.encoded(docs, pieces.load_pieces(pieces.default_model()))
+    """Piece ids of every document, with little memory, as the workers have run other stages before."""
+    return pieces.encoded(docs, pieces.load_pieces(pieces.default_model()), known_words=150_000, texts_at_once=500)
 
 
 STAGES = [
