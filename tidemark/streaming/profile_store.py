@@ -139,17 +139,9 @@ def start_profile_store(
     return writer.start()
 
 
-def run_to_end(query) -> None:
-    """Wait for an available-now query to finish and surface its error, if any."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
 def gate_metrics_total(store: ProfileStore) -> DataFrame:
     """Counters summed over all recorded batches (a replayed batch counts once)."""
     per_batch = store.read_part("metrics")
     names = ["total_records", "valid_records", "invalid_records", "required_fields", "email_format",
              "date_format", "gender_values", "username_length"]
     return per_batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
-
