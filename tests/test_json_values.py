@@ -3,7 +3,6 @@ import json
 import os
 from collections import defaultdict
 
-
 from tidemark.plans import ingest
 
 PAGES = "page_id long, run_id long, requested_at timestamp, url string, http_status int, body string"
