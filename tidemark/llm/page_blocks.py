@@ -11,13 +11,14 @@ from tidemark.functions.shipping import ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
-#: Elements within a line; all others start and end a block.
+#: Elements within a line, formulas among them; all others start and end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text is never shown as part of the page.
-HIDDEN = frozenset("script style template title noscript svg math iframe object textarea select".split())
+#: Elements whose text is never shown as part of the page. They don't end the block that they are in.
+HIDDEN = frozenset("script style template title noscript svg annotation annotation-xml iframe object textarea select".split())
 #: An element of one of these kinds ends an open one of the same kind.
 SIBLINGS = {t: g for g in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}) for t in g}
 SECTIONS = frozenset("body article main section div ul ol dl table".split())
@@ -45,7 +46,9 @@ class _Reader(HTMLParser):
         self.links, self.link_length, self.hidden = 0, 0, 0
 
     def flush(self) -> None:
-        """End the current block."""
+        """End the current block, unless within a hidden element."""
+        if self.hidden:
+            return
         text = " ".join("".join(self.parts).split())
         if text:
             path = tuple(name for _, names, _ in self.open for name in names)
@@ -63,12 +66,16 @@ class _Reader(HTMLParser):
             if tag == "br":
                 self.parts.append(" ")
             return
+        if tag in HIDDEN:
+            self.open.append((tag, (), False))
+            self.hidden += 1
+            return
         self.flush()
         if tag in VOID:
             return
         self.links = 0
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in SIBLINGS.get(tag, ()) or self.open[i][0] == "p" or self.open[i][0] == "head" and tag not in HIDDEN:
+            if self.open[i][0] in SIBLINGS.get(tag, ()) or self.open[i][0] == "p" or self.open[i][0] == "head":
                 self.close_from(i)
                 break
             if self.open[i][0] in SECTIONS or self.open[i][0] in HIDDEN:
@@ -76,7 +83,6 @@ class _Reader(HTMLParser):
         values = dict(attrs)
         names = NAME.findall(" ".join(values.get(a) or "" for a in ("class", "id", "role")).lower())
         self.open.append((tag, (f"<{tag}>", *names), MARK in values))
-        self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -89,7 +95,8 @@ class _Reader(HTMLParser):
             return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.flush()
+                if tag not in HIDDEN:
+                    self.flush()
                 self.close_from(i)
                 return
 
@@ -108,5 +115,6 @@ def page_blocks(html: str) -> list[Block]:
     reader = _Reader()
     reader.feed(html)
     reader.close()
+    reader.hidden = 0
     reader.flush()
     return reader.blocks

@@ -40,7 +40,7 @@ class Layouts:
         self.made = ["".join(self.rng.choices(SYLLABLES, k=self.rng.randint(1, 4))) for _ in range(20_000)]
         self.vocabulary = self.made
 
-    def pick(self, values: str | list[str] | tuple[str, ...]) -> str:
+    def pick(self, values: str | list | tuple):
         """One of the values, or of the words of a string."""
         values = values.split() if isinstance(values, str) else values
         return self.rng.choice(values)
@@ -66,7 +66,7 @@ class Layouts:
         tag = self.pick(ELEMENTS[kind])
         plain = tag in ("nav", "header", "footer", "aside", "form") and self.chance(0.5)
         start = f"<{tag}{'' if plain else self.named(names)}>"
-        long = kind in ("comments", "sidebar", "notice") and self.chance(0.7)
+        long = kind in ("comments", "sidebar", "notice", "advert") and self.chance(0.7)
         lines = []
         for _ in range(self.rng.randint(1, 6 if kind in ("menu", "comments", "sidebar") else 3)):
             line = self.words(8, 60, known) if long and self.chance(0.7) else self.words(1, 9, known)
@@ -81,14 +81,17 @@ class Layouts:
         tag = self.pick("article article main div section div")
         named = "" if tag in ("article", "main") and self.chance(0.7) else self.named(ARTICLES)
         lines = [f"<h1 {MARK}>{self.words(2, 12)}</h1>"] if self.chance(0.8) else []
-        for _ in range(self.rng.randint(1, 11)):
+        verse = self.chance(0.1)
+        for _ in range(self.rng.randint(5, 40) if verse else self.rng.randint(1, 11)):
             inner = self.pick("p p p p p p div h2 h3 li blockquote pre td")
-            short = inner in ("h2", "h3", "li", "td") or self.chance(0.25)
-            line = self.words(1, 12) if short else self.words(12, 120)
+            short = verse or inner in ("h2", "h3", "li", "td") or self.chance(0.4)
+            # articles speak of privacy, sales and news too
+            known = PARTS[self.pick(list(PARTS))][1] if self.chance(0.3) else ""
+            line = self.words(1, self.pick([2, 4, 12]), known) if short else self.words(12, 120, known)
             if self.chance(0.1):
                 line += f' <a href="#">{self.words(1, 4)}</a>'
             lines.append(f"<{inner} {MARK}>{line}" + ("" if inner == "p" and self.chance(0.2) else f"</{inner}>"))
-            if self.chance(0.07):
+            if self.chance(0.02 if verse else 0.07):
                 lines.append(self.part(self.pick("advert share notice form sidebar")))
         if self.chance(0.15):
             lines.append(self.part("comments"))

@@ -3,8 +3,9 @@
 Each block is described by hashed names on its element path, its hashed words
 and a few measures. A long short-term memory reads a page's blocks forwards,
 another backwards, and from both states and its own features a block is judged
-to belong to the article or not, so what comes before and after it counts too. The network is plain numpy and learns from made-up pages, since their
-articles are known.
+to belong to the article or not, so what comes before and after it counts too.
+The network is plain numpy and learns from made-up pages, since their articles
+are known.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ ship_by_value(sys.modules[__name__])
 
 PATH_BUCKETS, WORD_BUCKETS, MEASURES = 512, 256, 5
 INPUTS, FEATURES, STATE = PATH_BUCKETS + WORD_BUCKETS + MEASURES, 32, 20
-TRAINING_PAGES, EPOCHS, BATCH, RATE = 2000, 8, 32, 0.01
+TRAINING_PAGES, EPOCHS, BATCH, RATE = 4000, 8, 32, 0.01
 #: Blocks, padding included, that go through the network together.
 PADDED_BLOCKS = 16_384
+#: Blocks whose inputs are laid out at once.
+INPUT_BLOCKS = 1024
 
 #: Weights from inputs to features; of each direction the weights of features and state, and biases; then the
 #: weights and bias of the judgement.
@@ -60,7 +63,8 @@ def block_vector(block: Block) -> np.ndarray:
         x[zlib.crc32(name.encode()) % PATH_BUCKETS] = 1
     words = block.text.lower().split()
     counts = np.bincount([_places[w] for w in words], minlength=INPUTS - MEASURES)
-    x[:-MEASURES] += counts / np.float32(math.sqrt(counts @ counts))
+    # a few words say less about their block than many do
+    x[:-MEASURES] += counts / np.float32(math.sqrt(counts @ counts + 4))
     ends = sum(block.text.count(c) for c in ".,;:!?")
     # longer blocks, paths and rows of marks than the made-up pages have say no more than theirs
     x[-MEASURES:] = math.log1p(min(len(words), 120)) / 3, block.linked, min(ends / len(words), 0.2), min(len(block.path), 8) / 10, 1
@@ -79,8 +83,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _read(x: np.ndarray, w: Weights) -> tuple[np.ndarray, list[tuple]]:
-    """The states after each block, for pages by blocks by inputs, and what the way back needs."""
+def _read(x: np.ndarray, w: Weights, learns: bool = False) -> tuple[np.ndarray, list[tuple]]:
+    """The states after each block, for pages by blocks by features, and if it learns what the way back needs."""
     state = cell = np.zeros((len(x), STATE), np.float32)
     states, steps, from_input = np.zeros((*x.shape[:2], STATE), np.float32), [], x @ w[0] + w[2]
     for t in range(x.shape[1]):
@@ -89,7 +93,8 @@ def _read(x: np.ndarray, w: Weights) -> tuple[np.ndarray, list[tuple]]:
         new = np.tanh(gates[:, 3 * STATE :])
         before, cell = cell, keep * cell + take * new
         shown = np.tanh(cell)
-        steps.append((state, before, take, keep, show, new, shown))
+        if learns:
+            steps.append((state, before, take, keep, show, new, shown))
         states[:, t] = state = show * shown
     return states, steps
 
@@ -121,7 +126,7 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """Pages filled up to the same number of blocks, the mask of real blocks, and each page's blocks in reverse."""
     lengths = np.array([len(p) for p in pages])
     places = np.arange(lengths.max())
-    x = np.zeros((len(pages), len(places), INPUTS), np.float32)
+    x = np.zeros((len(pages), len(places), pages[0].shape[1]), np.float32)
     for row, page in zip(x, pages):
         row[: len(page)] = page
     real = places < lengths[:, None]
@@ -132,10 +137,15 @@ def _turned(x: np.ndarray, back: np.ndarray) -> np.ndarray:
     return np.take_along_axis(x, back[:, :, None], axis=1)
 
 
-def judge(weights: Weights, pages: list[np.ndarray]) -> list[np.ndarray]:
+def block_features(weights: Weights, blocks: list[Block]) -> np.ndarray:
+    """The features of a page's blocks, from a few inputs at a time since those are many times larger."""
+    parts = (blocks[i : i + INPUT_BLOCKS] for i in range(0, len(blocks), INPUT_BLOCKS))
+    return np.concatenate([np.tanh(np.array([block_vector(b) for b in part]) @ weights[0]) for part in parts])
+
+
+def judge(weights: Weights, pages: list[list[Block]]) -> list[np.ndarray]:
     """For every page the probability of each block to belong to the article."""
-    x, real, back = _padded(pages)
-    features = np.tanh(x @ weights[0])
+    features, real, back = _padded([block_features(weights, blocks) for blocks in pages])
     ahead, behind = _read(features, weights[1:4])[0], _turned(_read(_turned(features, back), weights[4:7])[0], back)
     found = _sigmoid(np.concatenate([ahead, behind, features], axis=2) @ weights[7] + weights[8])
     return [row[mask] for row, mask in zip(found, real)]
@@ -145,8 +155,8 @@ def _gradients(weights: Weights, pages: list[np.ndarray], truth: list[np.ndarray
     x, real, back = _padded(pages)
     features = np.tanh(x @ weights[0])
     turned = _turned(features, back)
-    ahead, steps = _read(features, weights[1:4])
-    behind, steps_behind = _read(turned, weights[4:7])
+    ahead, steps = _read(features, weights[1:4], learns=True)
+    behind, steps_behind = _read(turned, weights[4:7], learns=True)
     both = np.concatenate([ahead, _turned(behind, back), features], axis=2)
     wanted = np.zeros(real.shape, np.float32)
     wanted[real] = np.concatenate(truth)
@@ -182,7 +192,7 @@ def main_texts(weights: Weights, htmls: list[str | None]) -> list[str]:
     order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
     for i in [*order, None]:
         if batch and (i is None or (len(batch) + 1) * len(pages[i]) > PADDED_BLOCKS):
-            for j, found in zip(batch, judge(weights, [np.array([block_vector(b) for b in pages[j]]) for j in batch])):
+            for j, found in zip(batch, judge(weights, [pages[j] for j in batch])):
                 texts[j] = "\n".join(b.text for b, p in zip(pages[j], found) if p >= 0.5)
             batch = []
         batch.append(i)
