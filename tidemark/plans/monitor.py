@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.config import new_run_dir
 from tidemark.functions.text import full_match
 from tidemark.operators import alerts, jmx, series
-from tidemark.presets import ALERT_RULES, ALERT_RULES_BY_NAME, COUNTER_METRICS
+from tidemark.presets import ALERT_RULES, ALERT_RULES_BY_NAME, BACKTEST_HOLDS, BACKTEST_THRESHOLDS, COUNTER_METRICS
 from tidemark.sources.tables import read_table
 
 
@@ -175,6 +175,12 @@ def alert_parity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.parity(all_alert_states(spark, tables_dir), read_table(spark, tables_dir, "pushed_alerts"))
 
 
+def alert_rule_backtest(spark: SparkSession, tables_dir: str, thresholds: dict[str, tuple[float, ...]] = BACKTEST_THRESHOLDS,
+                        holds: tuple[int, ...] = BACKTEST_HOLDS) -> DataFrame:
+    """How often each alert rule would have fired on all samples with other thresholds and hold times."""
+    return alerts.backtest(_samples(spark, tables_dir), _targets(spark, tables_dir), thresholds, holds)
+
+
 def run_monitor(spark: SparkSession, samples: DataFrame, targets: DataFrame, pushed: DataFrame,
                 out_dir: str) -> dict[str, str]:
     """Evaluate the alert rules, drop inhibited alerts, group them and write notices.

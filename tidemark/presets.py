@@ -128,6 +128,15 @@ ALERT_RULES = (
 
 ALERT_RULES_BY_NAME = {r.name: r for r in ALERT_RULES}
 
+# Thresholds and hold times in seconds that a backtest of the alert rules tries.
+BACKTEST_THRESHOLDS = {
+    "KafkaHighRequestLatency": (80, 90, 100, 110, 120),
+    "SparkHighMemoryUsage": (0.75, 0.8, 0.85, 0.9, 0.95),
+    "SparkHighGCTime": (0.05, 0.075, 0.1, 0.125, 0.15),
+    "SparkHighCPUUsage": (0.6, 0.7, 0.8, 0.9, 1),
+}
+BACKTEST_HOLDS = (0, 30, 60, 120, 180)
+
 # Notice timing of the alert router, in seconds.
 GROUP_WAIT_SECONDS = 10
 REPEAT_INTERVAL_SECONDS = 3600
