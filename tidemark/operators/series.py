@@ -98,24 +98,22 @@ def counter_rates(samples: DataFrame, counters: tuple[str, ...] = COUNTER_METRIC
     return rates(tick_values(samples, counters, label_keys)).drop("value")
 
 
-def ratio_of_ticks(ticks: DataFrame, used: str = "jvm_memory_bytes_used",
-                   maximum: str = "jvm_memory_bytes_max") -> DataFrame:
-    """used / max from tick values of equal instance, labels and tick; a missing or zero max gives no row."""
-    label_cols = [c for c in ticks.columns if c.startswith("label_")]
-    keys = ["instance", "labels_text", "tick"]
-    u = ticks.filter(F.col("metric") == used).select(*keys, *label_cols, F.col("value").alias("_used"))
-    m = ticks.filter(F.col("metric") == maximum).select(*keys, F.col("value").alias("_max"))
-    return (
-        u.join(m, keys, "inner")
-        .filter(F.col("_max") != 0)
-        .select(*keys, *label_cols, (F.col("_used") / F.col("_max")).alias("ratio"))
-    )
-
-
 def memory_ratio(samples: DataFrame, used: str = "jvm_memory_bytes_used",
                  maximum: str = "jvm_memory_bytes_max", label_keys: tuple[str, ...] = ("area",)) -> DataFrame:
-    """used / max per instance, labels and tick; a missing or zero max gives no row."""
-    return ratio_of_ticks(tick_values(samples, (used, maximum), label_keys), used, maximum)
+    """used / max per instance, labels and tick; a missing or zero max gives no row.
+
+    Both metrics go through one scan and one aggregate, so no join is needed.
+    """
+    newest = lambda metric: F.max(F.when(F.col("metric") == metric, F.struct("ts", "value")))["value"]
+    labels = [f"label_{k}" for k in label_keys]
+    keys = ["instance", "labels_text", "tick", *labels]
+    ticks = (
+        samples.filter(~F.isnan("value") & F.col("metric").isin(used, maximum))
+        .select("instance", "metric", "ts", "value", labels_text(F.col("labels")).alias("labels_text"),
+                epoch_bucket(F.col("ts"), TICK_SECONDS).alias("tick"), *[label_value(F.col("labels"), k).alias(f"label_{k}") for k in label_keys])
+        .groupBy(*keys).agg(newest(used).alias("_used"), newest(maximum).alias("_max"))
+    )
+    return ticks.filter(F.col("_used").isNotNull() & (F.col("_max") != 0)).select(*keys, (F.col("_used") / F.col("_max")).alias("ratio"))
 
 
 def counter_resets(ticks: DataFrame) -> DataFrame:
