@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import new_run_dir
-from tidemark.operators import ingest_rules, json_paths, profiles, reports, stream_rules
+from tidemark.operators import delivery_audit, ingest_rules, json_paths, profiles, reports, stream_rules
+from tidemark.plans.profiles import decoded_messages, stored_with_messages
 from tidemark.plans.store import stream_topic_to_store
 from tidemark.presets import PROFILE_FIELDS, PROFILE_TOPIC, REQUESTED_PAGE_SIZE
 from tidemark.sources.pages import allow_duplicate_json_keys, classify_pages, page_results
@@ -251,6 +252,26 @@ def ingest_pages_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_topic_to_store(spark, tables_dir, paths["messages"])
 
 
+def ingest_delivery_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per run, how many published records arrived on the topic and in the profile table, and the longest delay.
+
+    Writes ``checked``, every published record with its arrival, and
+    ``undelivered``, the lost ones as messages to publish again.
+    """
+    out_dir = out_dir or new_run_dir(spark, "delivery-audit")
+    leaves = profiles.with_leaves(page_results(classified_pages(spark, tables_dir), keep=("page_id", "run_id", "requested_at")))
+    published = annotated_records(ingest_rules.with_verdict(leaves)).filter("is_valid").drop(*_FLAG_COLUMNS, "is_valid")
+    # pages and messages are parsed once, though the search reads them several times
+    parsed = {"published": published, "messages": decoded_messages(spark, tables_dir, dedupe=False), "stored": stored_with_messages(spark, tables_dir)}
+    for name, rows in parsed.items():
+        rows.write.parquet(os.path.join(out_dir, name))
+    path = os.path.join(out_dir, "checked")
+    delivery_audit.with_arrival(*(spark.read.parquet(os.path.join(out_dir, name)) for name in parsed)).write.parquet(path)
+    checked = spark.read.parquet(path)
+    topic_records(checked.filter("delivered_at is null")).write.parquet(os.path.join(out_dir, "undelivered"))
+    return delivery_audit.delivery_report(checked, _runs(spark, tables_dir))
+
+
 def ingest_pages_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest over the landed pages; return the published messages as written."""
     paths = run_ingest(spark, read_table(spark, tables_dir, "api_pages"), new_run_dir(spark, "ingest"))
