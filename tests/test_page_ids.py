@@ -35,3 +35,8 @@ def tables(spark, scratch):
 
 def test_delivery_audit_takes_any_page_id(spark, tables):
     assert [tuple(r) for r in ingest.ingest_delivery_audit(spark, tables).collect()] == [(7, 8, 0, 0, 0, None)]
+
+
+def test_later_page_of_a_username_wins_in_the_store(spark, tables):
+    phones = {r.username: r.phone for r in ingest.ingest_pages_to_store(spark, tables).collect()}
+    assert phones == {"ann0": "1", "ann1": "1", "ann2": "1", "ann3": "1", "bob": None, "shared": "3"}
