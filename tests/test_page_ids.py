@@ -40,3 +40,7 @@ def test_delivery_audit_takes_any_page_id(spark, tables):
 def test_later_page_of_a_username_wins_in_the_store(spark, tables):
     phones = {r.username: r.phone for r in ingest.ingest_pages_to_store(spark, tables).collect()}
     assert phones == {"ann0": "1", "ann1": "1", "ann2": "1", "ann3": "1", "bob": None, "shared": "3"}
+
+def test_topic_takes_any_page_id(spark, tables):
+    published = ingest.ingest_pages_to_topic(spark, tables).select("page_id", "result_index").collect()
+    assert sorted(map(tuple, published)) == [(page, place) for page in PAGES for place in (0, 1)]
