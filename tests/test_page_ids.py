@@ -44,3 +44,7 @@ def test_later_page_of_a_username_wins_in_the_store(spark, tables):
 def test_topic_takes_any_page_id(spark, tables):
     published = ingest.ingest_pages_to_topic(spark, tables).select("page_id", "result_index").collect()
     assert sorted(map(tuple, published)) == [(page, place) for page in PAGES for place in (0, 1)]
+
+def test_quarantine_takes_any_page_id(spark, tables):
+    rejects = ingest.ingest_reject_quarantine(spark, tables).select("page_id", "result_index", "username").collect()
+    assert sorted(map(tuple, rejects)) == [(page, 2, "silent") for page in PAGES]
