@@ -16,6 +16,8 @@ from tidemark.sources.tables import read_if_there
 TOPIC_PARTITION = ("topic", "partition")
 #: Offsets that are ordered together, so that a large topic partition spreads over several tasks.
 STRETCH = 1 << 20
+#: Offsets in which a message is compared with all ranges there, so that it meets few of them however many gaps a topic has.
+NEARBY = 1 << 10
 #: Every so many batches one writes the ranges of all.
 BATCHES_PER_WHOLE = 20
 
@@ -62,9 +64,9 @@ class TakenMessages:
         messages = batch.dropDuplicates([*TOPIC_PARTITION, "offset"])
         before = self.before(batch_id, failed)
         if before is not None:
-            stretches = F.explode(F.sequence(F.floor(F.col("first") / STRETCH), F.floor(F.col("last") / STRETCH)))
-            taken = before.select(*(F.col(c).alias(f"_{c}") for c in (*TOPIC_PARTITION, "first", "last")), stretches.alias("_stretch"))
-            same = [F.col(c) == F.col(f"_{c}") for c in TOPIC_PARTITION] + [F.floor(F.col("offset") / STRETCH) == F.col("_stretch")]
+            places = F.explode(F.sequence(F.floor(F.col("first") / NEARBY), F.floor(F.col("last") / NEARBY)))
+            taken = before.select(*(F.col(c).alias(f"_{c}") for c in (*TOPIC_PARTITION, "first", "last")), places.alias("_place"))
+            same = [F.col(c) == F.col(f"_{c}") for c in TOPIC_PARTITION] + [F.floor(F.col("offset") / NEARBY) == F.col("_place")]
             messages = messages.join(taken, [*same, F.col("offset").between(F.col("_first"), F.col("_last"))], "left_anti")
         ranges, whole = offset_ranges(messages), before is not None and batch_id % BATCHES_PER_WHOLE == 0
         if whole:
