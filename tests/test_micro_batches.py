@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tidemark.plans import streams
+from tidemark.plans import store, streams
 from tidemark.sources.tables import read_table
 
 OPEN_COST = "spark.sql.files.openCostInBytes"
@@ -30,3 +30,11 @@ def test_a_micro_batch_takes_several_files(spark, tables):
     delivered = streams.read_message_stream(spark, tables)
     assert _numbers(delivered, "batch_id") == {0, 1}
     assert delivered.count() == delivered.select("partition", "offset").distinct().count()
+
+
+def test_the_table_is_folded_once_for_each_asked_micro_batch(spark, tables, sf001):
+    folded = store.store_compaction(spark, tables, batches=4)
+    assert _numbers(folded, "upto") == {0, 1, 2, 3}
+    names = folded.columns[:11]
+    whole = store.stream_profiles_to_store(spark, sf001)
+    assert sorted(map(str, folded.select(*names).collect())) == sorted(map(str, whole.select(*names).collect()))

@@ -8,6 +8,7 @@ folder, seeds the table with ``stored_profiles`` from ``tables_dir``, streams
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.errors import StreamingQueryException
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import new_run_dir
 from tidemark.presets import PROFILE_FIELDS, PROFILE_TOPIC
+from tidemark.schemas import PROFILE_MESSAGES
 from tidemark.sources.store import ProfileStore
 from tidemark.sources.tables import read_table, table_path
 from tidemark.plans import profiles
@@ -24,6 +26,8 @@ from tidemark.streaming.profile_store import BatchGate, ConnectorGate, gate_metr
 
 #: Messages in a file of a topic that is landed day by day.
 MESSAGES_PER_FILE = 1_000_000
+#: Messages in a file of a topic of which a micro-batch takes many files, so that several tasks read it.
+MESSAGES_PER_SMALL_FILE = 100_000
 
 
 def _new_store(spark: SparkSession, tables_dir: str) -> tuple[ProfileStore, str]:
@@ -108,16 +112,18 @@ def stream_batch_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_compaction(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
-    """Stream the messages in several micro-batches, fold the table after each, and return the last snapshot.
+    """Stream the messages in up to ``batches`` micro-batches, fold the table after each, and return the last snapshot.
 
     A row has the position of the message it came from; a row that no message
     has replaced has none.
     """
     store, checkpoint = _new_store(spark, tables_dir)
     messages, topic = read_table(spark, tables_dir, "profile_messages"), os.path.join(store.root, "topic")
-    lay_out(messages, topic, messages.count() // batches + 1)
+    lay_out(messages, topic, min(messages.count() // batches + 1, MESSAGES_PER_SMALL_FILE))
+    # every task that lays out messages writes files of its own, and each fold reads the whole table
+    files = math.ceil(len(spark.read.schema(PROFILE_MESSAGES).parquet(topic).inputFiles()) / batches)
     gate = BatchGate(store, after_table_write=lambda batch_id: store.compact())
-    start_profile_store(spark, topic, store, checkpoint, max_per_trigger=1, gate=gate).awaitTermination()
+    start_profile_store(spark, topic, store, checkpoint, max_per_trigger=max(1, files), gate=gate).awaitTermination()
     store.compact()
     return store.snapshot()
 
