@@ -69,3 +69,9 @@ def test_rare_domains_have_exact_totals(spark, tmp_path):
         totals({"en": 1, "xx": 1})
     times = {r[0]: r[1] for r in mixing.mixed(docs).groupBy("lang").count().collect()}
     assert times["en"] == 40000 and times["th"] > 200 and times["ka"] > 20
+
+
+def test_the_rate_stays_one_expression_however_many_steps_it_takes(spark):
+    scored = spark.createDataFrame([((90, 0.9, 0.1),), ((10, 0.2, 0.8),)], "posterior struct<tokens long, p0 double, p1 double>")
+    plan = scored.select(mixing.fit_rates(scored, "posterior", 2).alias("rate"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("greatest(") == 1

@@ -137,8 +137,17 @@ def default_targets(tokens: np.ndarray | Column, largest: float) -> np.ndarray |
 
 def domain_tokens(scored: DataFrame, posterior: str, n_domains: int, rate: Column | float = 1.0) -> np.ndarray:
     """The tokens expected from each domain if documents are used at a rate."""
-    used = F.lit(rate) * F.col(posterior)["tokens"]
-    return np.array([s or 0.0 for s in scored.agg(*(F.sum(used * F.col(posterior)[f"p{i}"]) for i in range(n_domains))).first()])
+    used = scored.select(posterior, (F.lit(rate) * F.col(posterior)["tokens"]).alias("_used"))
+    return np.array([s or 0.0 for s in used.agg(*(F.sum(F.col("_used") * F.col(posterior)[f"p{i}"]) for i in range(n_domains))).first()])
+
+
+def rate_after(steps: list[np.ndarray], p: list[Column], least: float) -> Column:
+    """The rate of a row with the posterior ``p`` after all ``steps``, as an expression that Spark compiles once for any number of them."""
+    if not steps:
+        return F.lit(1.0)
+    # as one text each, a step with many domains is still a single constant
+    factors = F.array(*(F.split(F.lit(" ".join(repr(float(x)) for x in step)), " ").cast("array<double>") for step in steps))
+    return F.aggregate(factors, F.lit(1.0), lambda rate, step: F.greatest(F.lit(least), sum((x * step[i] for i, x in enumerate(p)), rate)))
 
 
 def fit_rates(scored: DataFrame, posterior: str, n_domains: int, targets: np.ndarray | None = None, least: float = 0.0) -> Column:
@@ -149,19 +158,17 @@ def fit_rates(scored: DataFrame, posterior: str, n_domains: int, targets: np.nda
     tokens at all, no rates can reach the targets and every rate is 1.
     """
     p = [F.col(posterior)[f"p{i}"] for i in range(n_domains)]
-    rate = F.lit(1.0)
+    steps: list[np.ndarray] = []
     now = present = domain_tokens(scored, posterior, n_domains) if n_domains else np.zeros(1)
     if not present.all():
-        return rate
+        return F.lit(1.0)
     wanted = default_targets(present, present.max()) if targets is None else targets
     for _ in range(MAX_STEPS):
         if np.abs(wanted - now).max() <= TOLERANCE * wanted.sum():
             break
-        for x, step in zip(p, (wanted - now) / present):
-            rate = rate + x * float(step)
-        rate = F.greatest(F.lit(least), rate)
-        now = domain_tokens(scored, posterior, n_domains, rate)
-    return rate
+        steps.append((wanted - now) / present)
+        now = domain_tokens(scored, posterior, n_domains, rate_after(steps, p, least))
+    return rate_after(steps, p, least)
 
 
 def with_rates(
