@@ -1,10 +1,12 @@
-"""The ingest parses each page once."""
+"""The ingest parses each page once, and a run's records lie in few files."""
 
 import datetime as dt
+import glob
 import json
 
 import pytest
 
+from tidemark.plans import ingest
 from tidemark.schemas import API_PAGES
 from tidemark.sources.pages import classify_pages, page_results
 
@@ -30,3 +32,16 @@ def pages(spark):
 def test_a_page_is_parsed_once(pages, capsys):
     page_results(classify_pages(pages)).explain()
     assert capsys.readouterr().out.count("regexp_replace(") == 1
+
+
+def test_a_run_has_few_files(spark, pages, scratch):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        paths = ingest.run_ingest(spark, pages, scratch)
+    finally:
+        spark.conf.set(name, before)
+    for output in ("messages", "quarantine"):
+        assert spark.read.parquet(paths[output]).count() == RUNS * PAGES_PER_RUN
+        assert len(glob.glob(f"{paths[output]}/*/*.parquet")) < RUNS + int(spark.conf.get("spark.sql.shuffle.partitions"))
