@@ -1,4 +1,6 @@
 import os
+import random
+import sys
 
 import numpy as np
 import pytest
@@ -31,6 +33,29 @@ def test_ids_of_any_text_equal_the_librarys(texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in ENCODE(texts)] == expected
 
 
+def test_ids_at_marks_and_odd_white_space(monkeypatch):
+    monkeypatch.setattr(records, "KNOWN_IDS", 2000)
+    encode, pick = records.token_encoder(tokenizer_json()), random.Random(3)
+    # made-up texts: letters, marks and white space in any order
+    parts = [*"abé日×½1.,'%\t\r\x0b\x1c\x85\xa0\u3000\u0301", *" \n" * 4, "'s", "\r\n", "\0"]
+    for _ in range(20):
+        texts = ["".join(pick.choices(parts, k=pick.randint(0, 25))) for _ in range(200)]
+        expected = [e.ids for e in LIBRARY.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(x, "<u4").tolist() for x in encode(texts)] == expected
+
+
+def test_new_words_are_encoded_together():
+    encode, calls = records.token_encoder(tokenizer_json()), []
+    pick = random.Random(4)
+    text = " ".join("".join(pick.choices("abcdefghij", k=12)) for _ in range(5000))
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        encode([text])
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 5000 / 2
+
+
 def test_records_round_trip_in_order_and_by_index(spark, scratch, monkeypatch):
     monkeypatch.setattr(records, "TASK_BYTES", 400)
     monkeypatch.setattr(records, "SHARD_RECORDS", 3)

@@ -19,15 +19,14 @@ system and any lost task is taken care of.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import sys
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,22 +38,23 @@ ship_by_value(sys.modules[__name__])
 
 #: Text bytes that a task writes, about, and records of a shard; a shard is read as a whole.
 TASK_BYTES, SHARD_RECORDS = 32 << 20, 1000
-#: A task starts to learn words anew when it knows more than this; longer words than this are not remembered.
-KNOWN_WORDS, KNOWN_LENGTH = 300_000, 100
-#: Texts encoded together.
-TEXTS_AT_ONCE = 250
+#: A task starts to learn words anew when those that it knows have more ids than this.
+KNOWN_IDS = 3_000_000
+#: Bytes of text encoded together, about, and new words that the tokenizer gets as one text.
+BYTES_AT_ONCE, WORDS_AT_ONCE = 4 << 20, 50
 END_ID = 0
 #: Stands for a missing document id in a frame.
 NO_ID = -(1 << 63)
 HEAD, ID = "<QI", "<qB"
-#: A line feed and a space between two other characters always start a token, so texts can be cut there.
-LINE_GAP, GAP = re.compile(r"(?<=\S)\n(?=\S)"), re.compile(r"(?<=\S) (?=\S)")
-SPACES = re.compile(r"\s\s")
-#: Letters are one piece for the model, and a mark behind them another. This is said of Latin letters, up to the last one given.
-MARKS, LAST_LETTER = ".,;:!?", "\u024f"
-#: The character that stands for a byte in the model's pieces, where it is not the one with that number.
-BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
-SPACE = chr(BYTE_CHARACTERS[32])
+#: Marks the places where texts are cut into words; a text that holds it is encoded as a whole.
+CUT = "\0"
+WHITE = r"\t-\r\x1c-\x20\x{85}\pZ"
+#: No cut within white space, as the tokenizer takes the last space of several apart from the others.
+WITHIN_WHITE = rf"([{WHITE}]){CUT}"
+#: The tokenizer always starts anew at a mark behind a letter; this is said of Latin letters.
+BEFORE_MARK = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}])([[:punct:]])"
+#: Words that can stand behind each other without a change of their ids.
+BEHIND_SPACE = rf"^ [^{WHITE}]+$"
 INDEX = "doc_id long, shard long, at long, n_ids long"
 RECORD = "doc_id long, shard long, at long, before long, ids binary"
 
@@ -86,61 +86,60 @@ def read_frame(shard: memoryview, at: int) -> tuple[int | None, np.ndarray, int]
 def token_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, as little-endian 32-bit integers, that remembers words.
 
-    The ids are those that the tokenizer gives the whole text. Plain words go to
-    its model directly, which is faster; texts with one of its added tokens are
-    not cut.
+    The ids are those that the tokenizer gives the whole text. Texts are cut
+    only where a byte-level tokenizer starts a new token whatever stands around,
+    and each different word is encoded once. Texts with one of its added tokens
+    are not cut.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
-    model, added = tokenizer.model, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    # words as they are stand behind a space, those behind a line feed start a line
-    known: dict[str, bytes] = {}
-
-    def by_tokenizer(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def by_model(piece: str, behind: str = "") -> bytes:
-        if not piece.isascii():
-            piece = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        return array("I", [t.id for t in model.tokenize(behind + piece)]).tobytes()
-
-    marks = {c: by_model(c) for c in MARKS}
-    line_end, = by_tokenizer(["\n"])
-
-    def learn(words: list[str]) -> None:
-        others = []
-        for word in words:
-            mark = marks.get(word[-1:], b"")
-            stem = word[:-1] if mark else word
-            starts_line = stem[:1] == "\n"
-            letters = stem[1:] if starts_line else stem
-            if not letters.isalpha() or max(letters) > LAST_LETTER:
-                others.append(word)
-                continue
-            if stem not in known:
-                known[stem] = by_model(letters, "" if starts_line else SPACE)
-            if mark:
-                known[word] = known[stem] + mark
-        known.update(zip(others, by_tokenizer([w[1:] if w[:1] == "\n" else " " + w for w in others])))
+    uncut = [CUT, *(t.content for t in tokenizer.get_added_tokens_decoder().values())]
+    # words behind each other could otherwise make up an added token
+    joinable = not any(" " in t for t in uncut)
+    vocabulary = tokenizer.get_vocab()
+    # a token is written with one character for each of its bytes
+    n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    # the ids of known word i are ids[start[i] : start[i] + size[i]]
+    known, ids, start, size = pa.array([], pa.string()), np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def ids_of(texts: list[str] | list[list[str]], in_words: bool = False) -> np.ndarray:
+        found = tokenizer.encode_batch_fast(texts, is_pretokenized=in_words, add_special_tokens=False)
+        return np.concatenate([np.empty(0, "<u4"), *(np.array(e.ids, "<u4") for e in found)])
+
+    def learn(words: pa.Array, joined: bool) -> None:
+        nonlocal known, ids, start, size
+        parts = words.to_pylist()
+        parts = [parts[i : i + WORDS_AT_ONCE] for i in range(0, len(parts), WORDS_AT_ONCE)]
+        new = ids_of(["".join(p) for p in parts]) if joined else ids_of(parts, in_words=True)
+        ends = np.searchsorted(np.cumsum(n_bytes[new]), np.cumsum(pc.binary_length(words)), "right")
+        sizes = np.diff(ends, prepend=0)
+        known, start, size = pa.concat_arrays([known, words]), np.append(start, len(ids) + ends - sizes), np.append(size, sizes)
+        ids = np.append(ids, new)
 
     def encode(texts: list[str]) -> list[bytes]:
-        whole = {t for t in texts if any(a in t for a in added)}
-        split = []
-        for text in texts:
-            spaces = SPACES.search(text)
-            lines = [] if text in whole else LINE_GAP.split(text) if spaces else text.split("\n")
-            split.append([GAP.split("\n" + x) if spaces else ("\n" + x).split(" ") for x in lines])
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        new = [w for w in {w for lines in split for words in lines for w in words} if w not in known]
-        learn(new)
-        found = [line_end.join([b"".join(map(known.__getitem__, words)) for words in lines]) for lines in split]
-        for word in new:
-            if len(word) > KNOWN_LENGTH:
-                del known[word]
-        return [by_tokenizer([t])[0] if t in whole else ids for t, ids in zip(texts, found)]
+        nonlocal known, ids, start, size
+        whole = {t for t in texts if any(x in t for x in uncut)}
+        cut = pa.array(["" if t in whole else t for t in texts], pa.string())
+        for gap in " \n":
+            cut = pc.replace_substring(cut, gap, CUT + gap)
+        cut = pc.replace_substring_regex(cut, WITHIN_WHITE, r"\1")
+        cut = pc.split_pattern(pc.replace_substring_regex(cut, BEFORE_MARK, f"\\1{CUT}\\2"), CUT)
+        words = cut.flatten().dictionary_encode()
+        if len(ids) > KNOWN_IDS:
+            known, ids, start, size = known[:0], ids[:0], start[:0], size[:0]
+        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, known)))
+        joined = pc.and_(pc.match_substring_regex(new, BEHIND_SPACE), joinable)
+        learn(new.filter(joined), True)
+        learn(new.filter(pc.invert(joined)), False)
+        at = pc.index_in(words.dictionary, known).to_numpy()[words.indices.to_numpy()]
+        sizes = size[at]
+        ends = np.cumsum(sizes)
+        found = ids[np.arange(sizes.sum()) + np.repeat(start[at] - ends + sizes, sizes)]
+        bounds = np.append(0, ends)[cut.offsets.to_numpy()].tolist()
+        return [ids_of([t]).tobytes() if t in whole else found[a:b].tobytes() for t, a, b in zip(texts, bounds, bounds[1:])]
 
     return encode
 
@@ -160,8 +159,9 @@ def write_records(docs: DataFrame, folder: str, tokenizer_json: str, doc_id: str
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = token_encoder(tokenizer_json), np.array(END_ID, "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
+            step = 1 + BYTES_AT_ONCE * len(batch) // (1 + batch.nbytes)
+            for at in range(0, len(batch), step):
+                part = batch.slice(at, step)
                 ids = encode([t or "" for t in part.column(1).to_pylist()])
                 made = [frame(i, np.frombuffer(x + end, "<u4"), width) for i, x in zip(part.column(0).to_pylist(), ids)]
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["frame"])
